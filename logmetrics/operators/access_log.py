@@ -52,22 +52,25 @@ def positional_fields(lines: DataFrame) -> DataFrame:
 
     A line is accepted with at least 11 tokens, an integer token 8 and a token
     3 that is ``[`` plus a valid log time. ``utc_offset`` is token 4 without
-    ``]``; it is kept for event times.
+    ``]``; it is kept for event times. The token array is built once in its
+    own projection, so it is not split again for every field.
     """
-    tokens = _tokens(F.col("line"))
-    time_token = F.get(tokens, 3)
-    time_local = F.substring(time_token, 2, 1 << 30)
-    status = whole_number(F.get(tokens, 8), "int")
-    accepted = ((F.size(tokens) >= 11) & status.isNotNull() & time_token.startswith("[")
-                & is_valid_log_time(time_local))
-    return (lines
+    tokens = F.col("_tok")
+    staged = lines.withColumn("_tok", _tokens(F.col("line"))) \
+        .withColumn("_t3", F.get(tokens, 3)) \
+        .withColumn("_status", whole_number(F.get(tokens, 8), "int")) \
+        .withColumn("_time", F.substring(F.col("_t3"), 2, 1 << 30))
+    accepted = ((F.size(tokens) >= 11) & F.col("_status").isNotNull()
+                & F.col("_t3").startswith("[") & is_valid_log_time(F.col("_time")))
+    return (staged
             .withColumn("accepted", F.coalesce(accepted, F.lit(False)))
             .withColumn("ip", F.get(tokens, 0))
-            .withColumn("time_local", time_local)
-            .withColumn("time", compact_time(time_local))
-            .withColumn("status", status)
+            .withColumn("time_local", F.col("_time"))
+            .withColumn("time", compact_time(F.col("_time")))
+            .withColumn("status", F.col("_status"))
             .withColumn("referer", _strip_quotes(F.get(tokens, 10)))
-            .withColumn("utc_offset", F.replace(F.get(tokens, 4), F.lit("]"), F.lit(""))))
+            .withColumn("utc_offset", F.replace(F.get(tokens, 4), F.lit("]"), F.lit("")))
+            .drop("_tok", "_t3", "_status", "_time"))
 
 
 def clean_positional(lines: DataFrame, keep: list[str] | None = None,
@@ -104,29 +107,31 @@ def regex_fields(lines: DataFrame) -> DataFrame:
     One match fills all groups: the groups are packed into one text in an
     order whose separators cannot occur inside the fields before them (the
     referer holds no ``"``, the time no whitespace), then cut apart with
-    plain string functions.
+    plain string functions. Each intermediate is its own column, so the
+    match runs once per line.
     """
     line = F.col("line")
-    matched = F.coalesce(line.rlike(ACCESS_LINE_PATTERN), F.lit(False))
-    packed = F.when(matched, F.regexp_replace(line, ACCESS_LINE_PATTERN, '$1 $3 $4 $5 $6"$2 $7'))
-    head = F.split(packed, " ", 5)
-    rest = F.get(head, 4)
-    referer = F.substring_index(rest, '"', 1)
-    after_referer = F.substring(rest, F.length(referer) + 2, 1 << 30)
-    time_local = F.substring_index(after_referer, " ", 1)
-    upstream = F.substring(after_referer, F.length(time_local) + 2, 1 << 30)
-    reason = (F.when(~matched, F.lit("malformed"))
-              .when(~is_valid_log_time(time_local), F.lit("bad_time"))
-              .when(~referer.startswith("http"), F.lit("no_http_referer")))
-    return (lines
+    staged = (lines
+              .withColumn("_m", F.coalesce(line.rlike(ACCESS_LINE_PATTERN), F.lit(False)))
+              .withColumn("_head", F.split(F.when(F.col("_m"), F.regexp_replace(
+                  line, ACCESS_LINE_PATTERN, '$1 $3 $4 $5 $6"$2 $7')), " ", 5))
+              .withColumn("_rest", F.get(F.col("_head"), 4))
+              .withColumn("referer", F.substring_index(F.col("_rest"), '"', 1))
+              .withColumn("_after", F.substring(F.col("_rest"), F.length(F.col("referer")) + 2, 1 << 30))
+              .withColumn("time_local", F.substring_index(F.col("_after"), " ", 1)))
+    upstream = F.substring(F.col("_after"), F.length(F.col("time_local")) + 2, 1 << 30)
+    reason = (F.when(~F.col("_m"), F.lit("malformed"))
+              .when(~is_valid_log_time(F.col("time_local")), F.lit("bad_time"))
+              .when(~F.col("referer").startswith("http"), F.lit("no_http_referer")))
+    head = F.col("_head")
+    return (staged
             .withColumn("ip", F.get(head, 0))
-            .withColumn("time_local", time_local)
             .withColumn("utc_offset", F.get(head, 1))
             .withColumn("status", F.get(head, 2).cast("int"))
             .withColumn("body_bytes", F.get(head, 3).try_cast("bigint"))
-            .withColumn("referer", referer)
             .withColumn("upstream_time", upstream)
-            .withColumn("reason", reason))
+            .withColumn("reason", reason)
+            .drop("_m", "_head", "_rest", "_after"))
 
 
 def clean_regex(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -142,33 +147,39 @@ def line_rejects(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
             .select(*LINE_KEY, "line", "reason", *(keep or [])))
 
 
-def clean_tokens(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Lines cleaned by token shape.
+def token_fields(lines: DataFrame) -> DataFrame:
+    """Add the token-shape fields and ``accepted`` to every line.
 
     Accepts more than 10 tokens with token 3 a valid ``[`` time. The status is
     the first token of exactly three digits 100-599, the referer the last
     token holding ``"http`` from there on without quotes, the upstream time
     the last token; missing values are null.
     """
-    tokens = _tokens(F.col("line"))
-    time_token = F.get(tokens, 3)
-    time_local = F.substring(time_token, 2, 1 << 30)
-    accepted = F.coalesce((F.size(tokens) > 10) & time_token.startswith("[")
-                          & is_valid_log_time(time_local), F.lit(False))
+    tokens = F.col("_tok")
+    staged = lines.withColumn("_tok", _tokens(F.col("line"))) \
+        .withColumn("time_local", F.substring(F.get(tokens, 3), 2, 1 << 30)) \
+        .withColumn("_ref", F.try_element_at(F.filter(tokens, lambda t: t.contains('"http')),
+                                             F.lit(-1)))
+    accepted = F.coalesce((F.size(tokens) > 10) & F.get(tokens, 3).startswith("[")
+                          & is_valid_log_time(F.col("time_local")), F.lit(False))
     status = F.get(F.filter(tokens, lambda t: t.rlike(r"^[1-5][0-9][0-9]$")), 0)
-    referer_token = F.try_element_at(F.filter(tokens, lambda t: t.contains('"http')), F.lit(-1))
-    referer = F.replace(F.substring(referer_token, F.instr(referer_token, '"http'), 1 << 30),
-                        F.lit('"'), F.lit(""))
-    return (lines.where(accepted)
-            .select(*LINE_KEY,
-                    F.get(tokens, 0).alias("ip"),
-                    time_local.alias("time_local"),
-                    F.replace(F.get(tokens, 4), F.lit("]"), F.lit("")).alias("utc_offset"),
-                    status.cast("int").alias("status"),
-                    whole_number(F.get(tokens, 9)).alias("body_bytes"),
-                    referer.alias("referer"),
-                    F.try_element_at(tokens, F.lit(-1)).alias("upstream_time"),
-                    *(keep or [])))
+    referer = F.col("_ref")
+    return (staged
+            .withColumn("accepted", accepted)
+            .withColumn("ip", F.get(tokens, 0))
+            .withColumn("utc_offset", F.replace(F.get(tokens, 4), F.lit("]"), F.lit("")))
+            .withColumn("status", status.cast("int"))
+            .withColumn("body_bytes", whole_number(F.get(tokens, 9)))
+            .withColumn("referer", F.replace(F.substring(referer, F.instr(referer, '"http'), 1 << 30),
+                                             F.lit('"'), F.lit("")))
+            .withColumn("upstream_time", F.try_element_at(tokens, F.lit(-1)))
+            .drop("_tok", "_ref"))
+
+
+def clean_tokens(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Lines cleaned by token shape (see ``token_fields``)."""
+    return (token_fields(lines).where("accepted")
+            .select(*LINE_KEY, *TOKEN_COLUMNS, *(keep or [])))
 
 
 def point_timestamps(tokens_clean: DataFrame) -> DataFrame:

@@ -25,7 +25,38 @@ def _lines(spark: SparkSession, folder: str, keep: list[str] | None = None) -> D
 
 
 def _positional(spark, folder, keep=None, with_offset=False) -> DataFrame:
-    return distinct_lines(al.clean_positional(_lines(spark, folder, keep), keep, with_offset))
+    """Positionally clean lines; copies are dropped before filtering (see ``_regex``)."""
+    extra = (keep or []) + (["utc_offset"] if with_offset else [])
+    parsed = al.positional_fields(_lines(spark, folder, keep))
+    narrow = distinct_lines(parsed.select(*LINE_KEY, "accepted", *al.POSITIONAL_COLUMNS, *extra))
+    return narrow.where("accepted").select(*LINE_KEY, *al.POSITIONAL_COLUMNS, *extra)
+
+
+def _tokens(spark, folder) -> DataFrame:
+    """Token-clean lines; copies are dropped before filtering (see ``_regex``)."""
+    parsed = al.token_fields(_lines(spark, folder))
+    narrow = distinct_lines(parsed.select(*LINE_KEY, "accepted", *al.TOKEN_COLUMNS))
+    return narrow.where("accepted").select(*LINE_KEY, *al.TOKEN_COLUMNS)
+
+
+def _regex(spark, folder, keep=None) -> DataFrame:
+    """Pattern-parsed lines with copies dropped, before splitting on the reason.
+
+    Dropping copies first keeps the parse in one projection: a filter on the
+    reason cannot be pushed below the de-duplicating aggregate, where it would
+    repeat the pattern match.
+    """
+    return distinct_lines(al.regex_fields(_lines(spark, folder, keep)))
+
+
+def _regex_clean(spark, folder, keep=None) -> DataFrame:
+    return (_regex(spark, folder, keep).where(F.col("reason").isNull())
+            .select(*LINE_KEY, *al.REGEX_COLUMNS, *(keep or [])))
+
+
+def _regex_rejects(spark, folder, keep=None) -> DataFrame:
+    return (_regex(spark, folder, keep).where(F.col("reason").isNotNull())
+            .select(*LINE_KEY, "line", "reason", *(keep or [])))
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,11 +75,11 @@ def split_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_regex(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_lines(al.clean_regex(_lines(spark, folder)))
+    return _regex_clean(spark, folder)
 
 
 def line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_lines(al.line_rejects(_lines(spark, folder)))
+    return _regex_rejects(spark, folder)
 
 
 def clean_positional(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +87,7 @@ def clean_positional(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_lines(al.clean_tokens(_lines(spark, folder)))
+    return _tokens(spark, folder)
 
 
 def non_ok_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +99,12 @@ def log_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    stamped = al.point_timestamps(distinct_lines(al.clean_tokens(_lines(spark, folder))))
+    stamped = al.point_timestamps(_tokens(spark, folder))
     return stamped.select(*LINE_KEY, "epoch_ms", "ts_ns")
 
 
 def access_points(spark: SparkSession, folder: str) -> DataFrame:
-    return al.access_points(distinct_lines(al.clean_tokens(_lines(spark, folder))))
+    return al.access_points(_tokens(spark, folder))
 
 
 def requests_per_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +137,7 @@ def referer_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    rejects = distinct_lines(al.line_rejects(_lines(spark, folder, ["kafka_key"]), ["kafka_key"]))
-    return traffic.reject_summary(rejects)
+    return traffic.reject_summary(_regex_rejects(spark, folder, ["kafka_key"]))
 
 
 def upstream_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
