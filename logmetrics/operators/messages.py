@@ -17,8 +17,13 @@ LINE_KEY = MESSAGE_KEY + ["line_no"]
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per message; any copy gives the same row."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per message; any copy gives the same row.
+
+    Copies are identical rows, so ``distinct`` keeps one per key; it plans as
+    a hash aggregate, where ``dropDuplicates`` on a key with text columns
+    needs a sort-based one.
+    """
+    return messages.distinct()
 
 
 def message_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -37,8 +42,12 @@ def message_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop the rows that came from redelivered copies of a message."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Drop the rows that came from redelivered copies of a message.
+
+    Rows parsed from copies are identical, so ``distinct`` (a hash aggregate)
+    leaves one row per line key.
+    """
+    return lines.distinct()
 
 
 def split_messages(messages: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ SNAPSHOT_COLUMNS = ["probe_id", "ip", "instance", "team", "appname", "collected_
 
 
 def distinct_probes(probes: DataFrame) -> DataFrame:
-    return probes.dropDuplicates(["probe_id"])
+    """One row per probe; copies are identical rows, so ``distinct`` suffices."""
+    return probes.distinct()
 
 
 def parse_targets(probes: DataFrame) -> DataFrame:
@@ -184,12 +185,21 @@ def jdbc_pool_metrics(ok_targets: DataFrame, readings: DataFrame) -> DataFrame:
         *[F.col(a).alias(c) for c, a in TOMCAT_POOL_TEXTS.items()])
 
 
-def c3p0_pool_metrics(ok_targets: DataFrame, readings: DataFrame) -> DataFrame:
-    """c3p0 pooled data sources, one row per pool."""
+def c3p0_pool_metrics(ok_targets: DataFrame, readings: DataFrame,
+                      carry: list[str] | None = None) -> DataFrame:
+    """c3p0 pooled data sources, one row per pool.
+
+    ``carry`` names probe columns to bring along (one join instead of a
+    membership test followed by a second join).
+    """
     pools = readings.where(F.col("object_name").startswith(C3P0_PREFIX))
     attrs = list(C3P0_ATTRIBUTES.values()) + list(C3P0_TEXTS.values())
-    pivoted = object_readings(pools, attrs).join(ok_targets.select("probe_id"), "probe_id", "left_semi")
+    pivoted = object_readings(pools, attrs)
+    if carry:
+        pivoted = pivoted.join(ok_targets.select("probe_id", *carry), "probe_id")
+    else:
+        pivoted = pivoted.join(ok_targets.select("probe_id"), "probe_id", "left_semi")
     return pivoted.select(
         "probe_id", "object_name",
         *[whole_number(F.col(a)).alias(c) for c, a in C3P0_ATTRIBUTES.items()],
-        *[F.col(a).alias(c) for c, a in C3P0_TEXTS.items()])
+        *[F.col(a).alias(c) for c, a in C3P0_TEXTS.items()], *(carry or []))

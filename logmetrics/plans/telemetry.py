@@ -90,11 +90,8 @@ def catalog_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _c3p0_keyed(spark, folder) -> DataFrame:
-    ok = _ok(spark, folder)
-    pools = tm.c3p0_pool_metrics(ok, _readings(spark, folder))
-    keys = ok.select("probe_id", "ip", "instance", "collected_at",
-                     F.concat_ws("_", "ip", "instance").alias("key"))
-    return pools.join(keys, "probe_id")
+    ok = _ok(spark, folder).withColumn("key", F.concat_ws("_", "ip", "instance"))
+    return tm.c3p0_pool_metrics(ok, _readings(spark, folder), ["ip", "instance", "collected_at", "key"])
 
 
 def _named_c3p0(spark, folder, as_of: bool = False) -> DataFrame:

@@ -176,9 +176,8 @@ def telemetry_stream(probes: DataFrame, load_readings: Callable[[], DataFrame],
         ok = targets.where(F.col("scan_result") == 0)
         readings = load_readings().join(ok.select("probe_id"), "probe_id", "left_semi")
         snapshots = tm.telemetry_snapshot(ok, readings).persist()
-        keys = ok.select("probe_id", "ip", "instance", "collected_at",
-                         F.concat_ws("_", "ip", "instance").alias("key"))
-        c3p0 = tm.c3p0_pool_metrics(ok, readings).join(keys, "probe_id")
+        keyed = ok.withColumn("key", F.concat_ws("_", "ip", "instance"))
+        c3p0 = tm.c3p0_pool_metrics(keyed, readings, ["ip", "instance", "collected_at", "key"])
         named = cat.name_pools(c3p0, catalog.refresh(), "collected_at") \
             .drop("ip", "instance", "collected_at", "key")
         points = (pt.jvm_points(snapshots)
@@ -202,9 +201,8 @@ def catalog_enrich_stream(probes: DataFrame, load_readings: Callable[[], DataFra
         ok = tm.valid_targets(tm.parse_targets(tm.distinct_probes(batch))) \
             .where(F.col("scan_result") == 0)
         readings = load_readings().join(ok.select("probe_id"), "probe_id", "left_semi")
-        keys = ok.select("probe_id", "ip", "instance", "collected_at",
-                         F.concat_ws("_", "ip", "instance").alias("key"))
-        c3p0 = tm.c3p0_pool_metrics(ok, readings).join(keys, "probe_id")
+        keyed = ok.withColumn("key", F.concat_ws("_", "ip", "instance"))
+        c3p0 = tm.c3p0_pool_metrics(keyed, readings, ["ip", "instance", "collected_at", "key"])
         named = cat.name_pools(c3p0, catalog.refresh(), "collected_at")
         write_batch(named.select("probe_id", "object_name", "name"), table, batch_id)
     return _start(probes, each, checkpoint, trigger or PRODUCTION_TRIGGERS["telemetry"])
