@@ -44,10 +44,11 @@ def message_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop the rows that came from redelivered copies of a message.
 
-    Rows parsed from copies are identical, so ``distinct`` (a hash aggregate)
-    leaves one row per line key.
+    Grouping by the line key only (not by every column) matters: a later
+    filter on a parsed column cannot be pushed below this aggregate, where it
+    would repeat the parse.
     """
-    return lines.distinct()
+    return lines.dropDuplicates(LINE_KEY)
 
 
 def split_messages(messages: DataFrame) -> DataFrame:
