@@ -33,6 +33,17 @@ def remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % divisor
 
 
+def chosen_labels(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """doc_id and y (0 or 1) of at most ``rows`` labelled ids, chosen by a hash.
+
+    The bound makes them small enough to send to every task.
+    """
+    return (labels.select(F.col("doc_id").cast("long").alias("doc_id"),
+                          F.col(label).cast("int").alias("y"))
+            .where("doc_id IS NOT NULL AND y IN (0, 1)").dropDuplicates(["doc_id"])
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs of at most ``most`` text bytes, or one row."""
