@@ -27,7 +27,7 @@ BUCKETS = 1 << 12
 TOLERANCE = 1e-4
 MOST_STEPS = 60
 # Shares of tokens by language that the mix is brought to.
-LANGUAGE_SHARES = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
+LANGUAGE_SHARES = {"en": 0.58, "de": 0.16, "fr": 0.16, "es": 0.10}
 
 
 def trigram_shares(texts: pa.Array) -> np.ndarray:

@@ -72,16 +72,20 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the statistics of each text."""
+    """doc_id, the statistics of each text and, if ``docs`` has it, the column ``row``."""
+    carried = ["row"] if "row" in docs.columns else []
+    kinds = [f"row {docs.schema['row'].dataType.simpleString()}"] if carried else []
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = text_statistics(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(np.ascontiguousarray(c)) for c in found.T)],
-                ["doc_id", *STATISTICS])
+                [batch.column("doc_id"), *(batch.column(c) for c in carried),
+                 *(pa.array(np.ascontiguousarray(c)) for c in found.T)],
+                ["doc_id", *carried, *STATISTICS])
 
-    return id_and_text(docs).mapInArrow(
-        measure, ", ".join(["doc_id long", *(f"{name} double" for name in STATISTICS)]))
+    return docs.mapInArrow(
+        measure, ", ".join(["doc_id long", *kinds, *(f"{name} double" for name in STATISTICS)]))
 
 
 @dataclass
@@ -144,10 +148,17 @@ def score_quality(docs: DataFrame, rules: Rules) -> DataFrame:
 
     Null texts count as empty. Every row keeps its row; other columns are ignored.
     """
-    scored = with_statistics(docs).select("doc_id", rules.score().alias("score"))
+    scored = with_statistics(id_and_text(docs)).select("doc_id", rules.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def good_documents(docs: DataFrame, rules: Rules) -> DataFrame:
+    """The rows of ``docs``, whole, whose text the rules predict to be good."""
+    rows = docs.select(F.lit(0).cast("long").alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
+    return with_statistics(rows).where(rules.score() >= 0.5).select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])

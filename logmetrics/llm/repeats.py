@@ -191,23 +191,24 @@ def repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def with_own_key(docs: DataFrame) -> DataFrame:
-    """doc (a key of the row's text), doc_id and text.
+    """doc (a key of the row's text), doc_id, text and, if there is one, ``row``.
 
     The key is doc_id itself unless ids are missing or repeated.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                       *(c for c in docs.columns if c == "row"))
     plain = rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
     doc = F.coalesce("doc_id", F.lit(0)) if plain else F.xxhash64("doc_id", "text")
-    return rows.select(doc.alias("doc"), "doc_id", "text")
+    return rows.select(doc.alias("doc"), "*")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) of each document.
 
-    ``docs`` has doc_id and text; other columns are ignored. A null text counts
-    as empty; a text shorter than ``length`` bytes is kept whole. Repeated rows
-    are repeated text like any other, and each of them keeps its row.
+    ``docs`` has doc_id and text; of other columns only ``row`` is passed on. A
+    null text counts as empty; a text shorter than ``length`` bytes is kept whole.
+    Repeated rows are repeated text like any other, and each of them keeps its row.
     """
     texts = with_own_key(docs)
     shared = anchors(texts, length, gram, True).groupBy("key").count().where("count > 1")
@@ -219,7 +220,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         F.col("at.doc").alias("doc"), F.struct(
             "key", "piece", "weight", "at.span", F.col("count").isNotNull().alias("many")).alias("p"))
     wanted = texts.join(pieces.groupBy("doc").agg(F.collect_list("p").alias("pieces")), "doc")
-    wanted = wanted.select("text", "pieces")
+    # The same columns as in the last join, so that Spark shuffles the texts once.
+    wanted = wanted.drop("doc")
     strings = cut_pieces(wanted, length, True)
     twice = strings.groupBy("key", "string").agg(F.sum("weight").alias("n")).where("n > 1")
     runs = repeated_runs(cut_pieces(wanted, length, False), length).unionByName(
@@ -229,6 +231,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     spans = found.join(runs, ["key", "piece"]).groupBy("doc").agg(F.collect_list(
         F.struct(start.alias("a"), (start + F.col("n") + (length - 1)).alias("b"))).alias("spans"))
 
+    carried = [c for c in texts.columns if c == "row"]
+    kinds = [f", row {texts.schema[c].dataType.simpleString()}" for c in carried]
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = []
@@ -245,13 +250,33 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 rows.append((len(text), int(gone.sum()), spans, kept))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(zip(*rows), (
+                [batch.column("doc_id"), *(batch.column(c) for c in carried), *(pa.array(x, t) for x, t in zip(zip(*rows), (
                     pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                ["doc_id", *carried, "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return texts.join(spans, "doc", "left").drop("doc").mapInArrow(
+        remove, "".join(["doc_id long", *kinds, ", n_bytes long, n_removed long, n_spans long, "
+                         "kept binary"]))
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated text taken out of ``text``, and ``n_chars`` to match.
 
-    return (texts.join(spans, "doc", "left").select("doc_id", "text", "spans")
-            .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, "
-                                "kept binary"))
+    Characters that were cut in part go whole. A document may end up empty.
+    """
+    rest = [c for c in docs.columns if c != "text"]
+    left = remove_repeats(docs.select("doc_id", "text", F.struct(*rest).alias("row")), length)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [kept.decode("utf-8", "ignore") for kept in batch.column("kept").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())],
+                                             ["row", "text"])
+
+    found = left.select("row", "kept").mapInArrow(
+        decode, f"row {left.schema['row'].dataType.simpleString()}, text string")
+    return found.select("row.*", "text").withColumns(
+        {"n_chars": F.length("text").cast("long")} if "n_chars" in rest else {}).select(*docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
