@@ -14,8 +14,10 @@ import numpy as np
 from logmetrics.llm.common import ranges
 
 
-def sorted_suffixes(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order, by prefix doubling.
+def sorted_suffixes(symbols: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """Start positions of all suffixes, in order of at least ``length`` symbols.
+
+    Prefix doubling. Intervals of strings up to that length need no more.
 
     ``symbols`` holds texts that each end with a 0, ``left`` the number of
     symbols from each position to its text's end, that 0 included. A suffix ends
@@ -41,7 +43,7 @@ def sorted_suffixes(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
         starts = np.flatnonzero(new)
         rank = np.empty(n, np.int64)
         rank[order] = np.repeat(starts + 1, np.diff(np.append(starts, n)))
-        if depth >= left.max() or len(starts) == n:
+        if depth >= min(length, left.max()) or len(starts) == n:
             return order
         second = np.where(left[:max(0, n - depth)] > depth, rank[depth:], 0)
         if 3 * place <= 63:
@@ -100,21 +102,22 @@ def unshared_borders(order: np.ndarray, symbols: np.ndarray, texts: int,
     return border[:n]
 
 
-def repeated_starts(texts: list[bytes], weights: np.ndarray, length: int) -> list[np.ndarray]:
+def repeated_starts(texts: list[bytes], weights: list[np.ndarray], length: int) -> list[np.ndarray]:
     """For each text, whether the ``length`` bytes from each place occur elsewhere.
 
-    A text counts as often as its weight says. Places with fewer bytes left have
-    no entry.
+    The bytes from a place count as often as the text's weights say for it.
+    Places with fewer bytes left have no weight and no entry.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     ends = np.cumsum(sizes)
     symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 1
     symbols[ends - 1] = 0
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    left = ends[owner] - np.arange(len(symbols))
-    order = sorted_suffixes(symbols, left)
+    left = np.repeat(ends, sizes) - np.arange(len(symbols))
+    times = np.zeros(len(symbols), np.int64)
+    times[left > length] = np.concatenate(weights)
+    order = sorted_suffixes(symbols, left, length)
     starts = np.flatnonzero(unshared_borders(order, symbols, len(texts), length))
-    total = np.add.reduceat(weights[owner[order]], starts)
+    total = np.add.reduceat(times[order], starts)
     repeated = np.zeros(len(symbols), bool)
     repeated[order] = np.repeat(total > 1, np.diff(np.append(starts, len(order))))
-    return [repeated[end - size:end - length] for size, end in zip(sizes, ends)]
+    return np.split(repeated[left > length], np.cumsum(np.maximum(sizes - 1 - length + 1, 0))[:-1])

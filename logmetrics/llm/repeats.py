@@ -9,7 +9,9 @@ anchor form one piece of text. Then:
 1. Anchors that occur once are dropped: no string filed there is repeated.
 2. Of equal pieces, one is cut from its document; it counts for all of them.
 3. All pieces of an anchor meet in one transform, whose expansion to prefixes of
-   ``length`` bytes tells which strings occur at more than one place.
+   ``length`` bytes tells which strings occur at more than one place. Pieces that
+   have their anchor to themselves are cut together with their neighbours, which
+   saves the text they share.
 4. The result goes back to every copy of each piece.
 
 An anchor with very many different pieces (a short phrase that much of a corpus
@@ -36,8 +38,11 @@ GRAM = 48
 # Text of one transform, and text handled at once when anchors are sought.
 BLOCK_BYTES = 1_500_000
 ANCHOR_SLICE = 2 << 20
-# Different pieces above which an anchor's strings are counted by hash.
-MANY_PIECES = 500
+# Neighbouring pieces that are cut as one text, at most.
+STRETCH_BYTES = 64 << 10
+# Different pieces above which an anchor's strings are counted by hash: about as
+# many as fill a transform.
+MANY_PIECES = 5_000
 
 # Odd multipliers and per-byte values of the gram hash, from a fixed seed.
 DRAWN = np.random.default_rng(7).integers(0, 1 << 63, 320, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,31 +130,55 @@ def anchors(texts: DataFrame, length: int, gram: int, keys_only: bool) -> DataFr
                             "key long, piece long, doc long, span long")
 
 
-def cut_pieces(wanted: DataFrame, length: int, by_string: bool) -> DataFrame:
-    """The text of each piece in ``wanted`` (text, pieces), or a hash of each string in it."""
+def cut_strings(wanted: DataFrame, length: int) -> DataFrame:
+    """A hash of each string in the pieces of crowded anchors."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = []
             for text, pieces in zip(batch.column("text").cast(pa.binary()).to_pylist(),
                                     batch.column("pieces").to_pylist()):
-                for piece in pieces:
-                    if piece["many"] != by_string:
-                        continue
-                    start, n = piece["span"] >> 8, piece["span"] & 255
-                    own = (piece["key"], piece["piece"], piece["weight"])
-                    if by_string:
-                        rows += [(*own, i, signed_hash(text[start + i:start + i + length]))
-                                 for i in range(n)]
-                    else:
-                        rows.append((*own, text[start:start + n + length - 1]))
-            kinds = [pa.int64()] * 5 if by_string else [pa.int64()] * 3 + [pa.binary()]
+                for p in (p for p in pieces if p["many"]):
+                    start = p["span"] >> 8
+                    rows += [(p["key"], p["piece"], p["weight"], i,
+                              signed_hash(text[start + i:start + i + length]))
+                             for i in range(p["span"] & 255)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)],
-                ["key", "piece", "weight", "first", "string"] if by_string
-                else ["key", "piece", "weight", "text"])
+                [pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * 5)],
+                ["key", "piece", "weight", "first", "string"])
 
-    return wanted.mapInArrow(cut, "key long, piece long, weight long, first long, string long"
-                             if by_string else "key long, piece long, weight long, text binary")
+    return wanted.mapInArrow(cut, "key long, piece long, weight long, first long, string long")
+
+
+def cut_stretches(wanted: DataFrame, length: int) -> DataFrame:
+    """The text of all other pieces, with each piece's key, id, weight and strings.
+
+    ``key`` is the anchor that must meet its like. Neighbours whose anchors occur
+    in no other piece form one text.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows: list[tuple[int, bytes, list[int], list[int], list[int], list[int]]] = []
+            for text, pieces in zip(batch.column("text").cast(pa.binary()).to_pylist(),
+                                    batch.column("pieces").to_pylist()):
+                first = end = -1
+                pieces = [p for p in pieces if not p["many"]]
+                for p in sorted(pieces, key=lambda p: p["span"]):
+                    start, n = p["span"] >> 8, p["span"] & 255
+                    if not p["alone"] or start != end or start - first > STRETCH_BYTES:
+                        first = start
+                        rows.append((p["key"], b"", [], [], [], []))
+                    own = rows[-1]
+                    for column, value in zip(own[2:], (p["key"], p["piece"], p["weight"], n)):
+                        column.append(value)
+                    rows[-1] = (own[0], text[first:start + n + length - 1], *own[2:])
+                    end = start + n if p["alone"] else -1
+            kinds = [pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 4]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, kinds)],
+                ["key", "text", "keys", "pieces", "weights", "counts"])
+
+    return wanted.mapInArrow(cut, "key long, text binary, keys array<long>, pieces array<long>, "
+                                  "weights array<long>, counts array<long>")
 
 
 def signed_hash(value: bytes) -> int:
@@ -157,36 +186,42 @@ def signed_hash(value: bytes) -> int:
     return found - (1 << 64) if found >> 63 else found
 
 
-def repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
+def repeated_runs(stretches: DataFrame, length: int) -> DataFrame:
     """Runs of repeated strings in each piece: the first string's place and their number.
 
-    Pieces come sorted by key; a transform takes as many whole keys as fit.
+    Texts come sorted by key; a transform takes as many whole keys as fit.
     """
-    def compared(keys: list[int], ids: list[int], weights: list[int],
-                 texts: list[bytes]) -> pa.RecordBatch:
-        rows = []
-        for key, piece, found in zip(keys, ids, repeated_starts(texts, np.array(weights), length)):
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], found.view(np.int8), [0]])))
-            rows += [(key, piece, int(a), int(b - a)) for a, b in zip(edges[::2], edges[1::2])]
+    def compared(rows: list[tuple]) -> pa.RecordBatch:
+        weights = [np.repeat(row[4], row[5]) for row in rows]
+        out = []
+        for row, found in zip(rows, repeated_starts([row[1] for row in rows], weights, length)):
+            first = 0
+            for key, piece, n in zip(row[2], row[3], row[5]):
+                own = found[first:first + n]
+                first += n
+                if own.all():
+                    out.append((key, piece, 0, n))
+                    continue
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], own.view(np.int8), [0]])))
+                out += [(key, piece, int(a), int(b - a)) for a, b in zip(edges[::2], edges[1::2])]
         return pa.RecordBatch.from_arrays(
-            [pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * 4)],
+            [pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * 4)],
             ["key", "piece", "first", "n"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list] = [[], [], [], []]
+        held: list[tuple] = []
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= BLOCK_BYTES and row[0] != held[0][-1]:
-                    yield compared(*held)
-                    held, size = [[], [], [], []], 0
-                for column, value in zip(held, row):
-                    column.append(value)
-                size += len(row[3])
-        if size:
-            yield compared(*held)
-
-    return (pieces.repartition("key").sortWithinPartitions("key")
+                if size >= BLOCK_BYTES and row[0] != held[-1][0]:
+                    yield compared(held)
+                    held, size = [], 0
+                held.append(row)
+                size += len(row[1])
+        if held:
+            yield compared(held)
+
+    return (stretches.repartition("key").sortWithinPartitions("key")
             .mapInArrow(compare, "key long, piece long, first long, n long"))
 
 
@@ -211,20 +246,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     Repeated rows are repeated text like any other, and each of them keeps its row.
     """
     texts = with_own_key(docs)
-    shared = anchors(texts, length, gram, True).groupBy("key").count().where("count > 1")
-    found = settled(anchors(texts, length, gram, False).join(shared.select("key"), "key"))
+    shared = settled(anchors(texts, length, gram, True).groupBy("key")
+                     .agg(F.count(F.lit(1)).alias("total")).where("total > 1"))
+    found = settled(anchors(texts, length, gram, False).join(shared, "key"))
     pieces = found.groupBy("key", "piece").agg(
-        F.count(F.lit(1)).alias("weight"), F.min(F.struct("doc", "span")).alias("at"))
+        F.count(F.lit(1)).alias("weight"), F.max("total").alias("total"),
+        F.min(F.struct("doc", "span")).alias("at"))
     crowded = pieces.groupBy("key").count().where(F.col("count") > MANY_PIECES)
-    pieces = pieces.join(crowded, "key", "left").select(
-        F.col("at.doc").alias("doc"), F.struct(
-            "key", "piece", "weight", "at.span", F.col("count").isNotNull().alias("many")).alias("p"))
+    pieces = pieces.join(crowded, "key", "left").select(F.col("at.doc").alias("doc"), F.struct(
+        "key", "piece", "weight", "at.span", F.col("count").isNotNull().alias("many"),
+        (F.col("weight") == F.col("total")).alias("alone")).alias("p"))
     wanted = texts.join(pieces.groupBy("doc").agg(F.collect_list("p").alias("pieces")), "doc")
     # The same columns as in the last join, so that Spark shuffles the texts once.
     wanted = wanted.drop("doc")
-    strings = cut_pieces(wanted, length, True)
+    strings = cut_strings(wanted, length)
     twice = strings.groupBy("key", "string").agg(F.sum("weight").alias("n")).where("n > 1")
-    runs = repeated_runs(cut_pieces(wanted, length, False), length).unionByName(
+    runs = repeated_runs(cut_stretches(wanted, length), length).unionByName(
         strings.join(twice.select("key", "string"), ["key", "string"])
         .select("key", "piece", "first", F.lit(1).cast("long").alias("n")))
     start = F.shiftright("span", 8) + F.col("first")
