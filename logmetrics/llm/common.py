@@ -33,15 +33,27 @@ def remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % divisor
 
 
+def hashed_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all, if it has fewer), chosen by a hash of ``keys``.
+
+    The choice is the same in every run and needs no sort of the whole table.
+    """
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(1 << 32))
+                    < int((1 << 32) * rows / total))
+
+
 def chosen_labels(labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """doc_id and y (0 or 1) of at most ``rows`` labelled ids, chosen by a hash.
+    """doc_id and y (0 or 1) of about ``rows`` labelled ids at most.
 
     The bound makes them small enough to send to every task.
     """
-    return (labels.select(F.col("doc_id").cast("long").alias("doc_id"),
-                          F.col(label).cast("int").alias("y"))
-            .where("doc_id IS NOT NULL AND y IN (0, 1)").dropDuplicates(["doc_id"])
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"),
+                           F.col(label).cast("int").alias("y"))
+             .where("doc_id IS NOT NULL AND y IN (0, 1)").dropDuplicates(["doc_id"]))
+    return hashed_sample(known, rows, "doc_id")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",

@@ -178,12 +178,29 @@ def smoothed_transitions(counts: np.ndarray, classes: int) -> np.ndarray:
     return np.log10(three).reshape(-1, kinds)
 
 
+def commonest(counts: DataFrame, most: int) -> DataFrame:
+    """The words over the lowest count that at most ``most`` of them reach.
+
+    Counts are told apart in steps of an eighth of a doubling, so that only a
+    short table of them reaches the driver.
+    """
+    step = F.floor(F.log2("n") * 8).cast("int")
+    sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    least, words = 0 if not sizes else sizes[0]["step"] + 1, 0
+    for at, n in sizes:
+        words += n
+        if words > most:
+            break
+        least = at
+    return counts.where(step >= least)
+
+
 def fit_classes(docs: DataFrame, counts: DataFrame, classes: int = CLASSES) -> ClassModel:
     """Cluster the commonest words and count class n-grams over all of ``docs``."""
     totals = counts.agg(F.sum("n"), F.count("n"), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
     tokens, different, ends = (int(x or 0) for x in totals)
-    common = (counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(SENT_WORDS)
-              .toPandas())
+    common = commonest(counts.where(F.col("word") != END), SENT_WORDS).toPandas()
+    common = common.sort_values(["n", "word"], ascending=[False, True])
     words = pa.array(common["word"], pa.string())
     number = common["n"].to_numpy(np.int64)
     few = words.slice(0, EXCHANGED_WORDS)

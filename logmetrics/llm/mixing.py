@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import id_and_text, settled, split_words, text_slices
+from logmetrics.llm.common import hashed_sample, id_and_text, settled, split_words, text_slices
 from logmetrics.sources.tables import read_table
 
 # Labelled rows that the classifier is fitted on, at most.
@@ -61,12 +61,13 @@ class DomainClassifier:
 
 
 def fit_domains(labelled: DataFrame, rows: int = FIT_ROWS, rounds: int = 200) -> DomainClassifier:
-    """Fit a classifier on at most ``rows`` rows of ``labelled`` (text, domain).
+    """Fit a classifier on about ``rows`` rows of ``labelled`` (text, domain).
 
     Rows are chosen by a hash of their text; those without a domain are left out.
     """
-    sample = (labelled.where("domain IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), "domain")
-              .orderBy(F.xxhash64("text"), "domain").limit(rows).toPandas())
+    known = labelled.where("domain IS NOT NULL").select(
+        F.coalesce("text", F.lit("")).alias("text"), "domain")
+    sample = hashed_sample(known, rows, "text").toPandas().sort_values(["text", "domain"])
     domains = sorted(sample["domain"].unique()) or [""]
     x = trigram_shares(pa.array(sample["text"], pa.string())) if len(sample) else np.zeros((0, BUCKETS))
     y = np.eye(len(domains))[np.searchsorted(domains, sample["domain"])] if len(sample) else np.zeros((0, 1))

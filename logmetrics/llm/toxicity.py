@@ -149,7 +149,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS,
 
     They are the first by a hash of the id among at most ``rows`` labelled ones.
     """
-    chosen = chosen_labels(labels, "toxic", rows).toPandas()
+    chosen = chosen_labels(labels, "toxic", rows).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
     share = float(chosen["y"].mean()) if len(chosen) else 0.5
     chosen = chosen.groupby("y").head(texts)
     spark = docs.sparkSession

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logmetrics.llm.common import hashed_sample
 from logmetrics.sources.tables import read_table
 
 VECTOR_BLOCK = 16_384
@@ -188,7 +189,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10,
     """Approximate search by an inverted multi-index over Euclidean distance.
 
     Both tables have vec_id and vector. Each half of the vectors is quantised on
-    its own, with centroids fitted on ``FIT_ROWS`` rows; every row is indexed
+    its own, with centroids fitted on about ``FIT_ROWS`` rows; every row is indexed
     under its pair of centroids. A query visits pairs by summed distance until
     their cells hold ``share`` of all rows, and all rows in them are ranked by
     exact distance. Returns query_id, rank (from 1), vec_id and score. A row is
@@ -196,7 +197,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10,
     table gives no rows.
     """
     none = "query_id long, rank int, vec_id long, score double"
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).toPandas()
+    sample = hashed_sample(vectors, FIT_ROWS, "vec_id").toPandas().sort_values("vec_id")
     if sample.empty:
         return vectors.sparkSession.createDataFrame([], none)
     fit = np.stack(sample["vector"].to_numpy())
