@@ -186,16 +186,18 @@ def point_timestamps(tokens_clean: DataFrame) -> DataFrame:
     """A nanosecond point time per clean line that is the same on every replay.
 
     The sub-millisecond part comes from the line's place in the queue, so two
-    lines logged in the same second stay distinct points.
+    lines logged in the same second stay distinct points. A time after the year
+    2262 does not fit and gives null.
     """
     return tokens_clean.withColumn("epoch_ms", epoch_millis(F.col("time_local"), F.col("utc_offset"))) \
-        .withColumn("ts_ns", F.col("epoch_ms") * 1000000
-                    + F.pmod(F.col("kafka_offset") * 1000 + F.col("line_no"), F.lit(1000000)))
+        .withColumn("ts_ns", F.try_add(F.try_multiply("epoch_ms", F.lit(1000000)),
+                                      F.pmod(F.col("kafka_offset") * 1000 + F.col("line_no"),
+                                             F.lit(1000000))))
 
 
 def access_points(tokens_clean: DataFrame, measurement: str = "nginx_access") -> DataFrame:
-    """One access point in line protocol per token-clean line."""
-    stamped = point_timestamps(tokens_clean)
+    """One access point in line protocol per token-clean line that has a point time."""
+    stamped = point_timestamps(tokens_clean).where(F.col("ts_ns").isNotNull())
     none = F.lit("none")
     text = lp.point(
         measurement,

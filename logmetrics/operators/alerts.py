@@ -19,6 +19,7 @@ ALERT_FIELDS = ["level", "error_code", "error_value", "ip", "appname", "team", "
 SCAN_FAILED = ("high", "200000", "jmx scan failed")
 SCAN_TIMEOUT = ("warning", "200001", "jmx scan timeout")
 HEAP_LEVEL, HEAP_CODE, HEAP_TEXT = "high", "200002", "heap_memory_used_rate over "
+POOL_LEVEL, POOL_CODE, POOL_TEXT = "high", "200003", "connection pool exhausted: "
 
 
 def probe_failure_alerts(targets: DataFrame) -> DataFrame:
@@ -46,10 +47,12 @@ def heap_usage_alerts(snapshots: DataFrame, threshold: int = 80) -> DataFrame:
     """
     used, maximum = F.col("heap_used"), F.col("heap_max")
     hits = (used.isNotNull() & maximum.isNotNull() & (maximum > 0)
-            & (used * 100 >= maximum * threshold))
-    hundredths = F.expr("(heap_used * 10000) div heap_max")
-    rate = F.concat((hundredths.cast("bigint") / 100).cast("bigint").cast("string"), F.lit("."),
-                    F.lpad(F.pmod(hundredths, F.lit(100)).cast("string"), 2, "0"))
+            & (used.cast("decimal(20,0)") * 100 >= maximum.cast("decimal(20,0)") * threshold))
+    # Percent in hundredths, from quotient and remainder, as no product may overflow.
+    whole = F.expr("cast(heap_used div heap_max as decimal(20,0)) * 100")
+    part = F.expr("(cast(heap_used % heap_max as decimal(20,0)) * 10000) div heap_max")
+    rate = F.concat((whole + F.floor(part / 100)).cast("decimal(23,0)").cast("string"), F.lit("."),
+                    F.lpad(F.pmod(part, F.lit(100)).cast("string"), 2, "0"))
     return (snapshots.where(hits)
             .select("probe_id", F.lit(HEAP_LEVEL).alias("level"), F.lit(HEAP_CODE).alias("error_code"),
                     F.concat(F.lit(HEAP_TEXT), rate).alias("error_value"),
@@ -58,6 +61,22 @@ def heap_usage_alerts(snapshots: DataFrame, threshold: int = 80) -> DataFrame:
                     "collected_at"))
 
 
+def pool_exhaustion_alerts(targets: DataFrame, c3p0: DataFrame, jdbc: DataFrame) -> DataFrame:
+    """A high alert per connection pool that has every connection it may open in use."""
+    def full(pools: DataFrame, used: str, limit: str) -> DataFrame:
+        return pools.where((F.col(limit) > 0) & (F.col(used) >= F.col(limit))).select(
+            "probe_id", "object_name", F.col(used).alias("used"), F.col(limit).alias("most"))
+
+    pools = full(c3p0, "num_busy_connections", "max_pool_size").unionByName(
+        full(jdbc, "num_active", "max_active"))
+    text = F.concat(F.lit(POOL_TEXT), F.col("used").cast("string"), F.lit(" of "),
+                    F.col("most").cast("string"))
+    return pools.join(targets, "probe_id").select(
+        "probe_id", "object_name", F.lit(POOL_LEVEL).alias("level"), F.lit(POOL_CODE).alias("error_code"),
+        text.alias("error_value"), "ip", "appname", "team", "instance",
+        data_collect_time(F.col("collected_at")).alias("data_collect_time"))
+
+
 def all_alerts(failures: DataFrame, heap: DataFrame) -> DataFrame:
     return failures.unionByName(heap)
 

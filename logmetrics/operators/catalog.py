@@ -8,8 +8,8 @@ payload that is not such an array is skipped whole.
 
 The catalog describes the server fleet, so it grows with the fleet and not
 with traffic. It is kept as one row per key holding the key's versions in
-order, and joined to pools by broadcast after a size check; the version in
-force at a probe's time is then picked inside the row.
+order; the version in force at a probe's time is picked inside the row. Spark
+chooses the join from the sizes it finds.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmetrics.functions.joins import broadcast_if_small
-
 CATALOG_JSON = "array<struct<key: string, dbinfo: array<struct<name: string, user: string, url: string>>>>"
 DEFAULT_POOL_NAME = "default"
 
@@ -26,7 +24,13 @@ DEFAULT_POOL_NAME = "default"
 def catalog_entries(updates: DataFrame) -> DataFrame:
     """One row per entry of every well-formed update, with its place in the payload."""
     entries = F.from_json(F.col("payload"), CATALOG_JSON)
-    well_formed = entries.isNotNull() & F.forall(
+    # Wrapped in an array, the payload must be its only value; from_json alone
+    # accepts a bare object, text after the array, and keys that are not text.
+    whole = ((F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1)
+             & F.json_array_length("payload").isNotNull())
+    text_keys = F.forall(F.from_json(F.col("payload"), "array<struct<key: variant>>"),
+                         lambda e: F.schema_of_variant(e["key"]) == "STRING")
+    well_formed = whole & text_keys & entries.isNotNull() & F.forall(
         entries, lambda e: e.isNotNull() & e["key"].isNotNull() & e["dbinfo"].isNotNull())
     return (updates.where(F.coalesce(well_formed, F.lit(False)))
             .select("update_id", "loaded_at", F.posexplode(entries).alias("entry_pos", "entry"))
@@ -61,7 +65,7 @@ def name_pools(pools: DataFrame, versions: DataFrame, at: str | None = None) ->
     force (at time column ``at``, or the latest) whose user and URL equal the
     pool's exactly; otherwise ``default``.
     """
-    dim = broadcast_if_small(versions.select(F.col("key").alias("_key"), "versions"))
+    dim = versions.select(F.col("key").alias("_key"), "versions")
     joined = pools.join(dim, pools["key"] == dim["_key"], "left")
     listed = _list_in_force(F.col("versions"), F.col(at) if at else None)
     match = F.get(F.filter(listed, lambda e: (e["user"] == F.col("user"))

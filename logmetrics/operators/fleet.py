@@ -95,5 +95,7 @@ def heap_exhaustion_forecast(snapshots: DataFrame, lookback_hours: int = 24,
         "ip", "instance", "probes", F.timestamp_micros((F.col("t_last") * 1e6).cast("bigint"))
         .alias("last_probe"), F.col("heap_used_last").alias("heap_used"),
         F.col("heap_max_last").alias("heap_max"), "bytes_per_second",
-        F.when(rising, F.timestamp_micros((F.greatest(t_full, F.col("t_last")) * 1e6).cast("bigint")))
+        # A rise so slow that the year would pass 9999 gives no time.
+        F.when(rising & (t_full < 253402300800), F.timestamp_micros(
+            (F.greatest(t_full, F.col("t_last")) * 1e6).try_cast("bigint")))
         .alias("exhausted_at"))

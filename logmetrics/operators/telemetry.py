@@ -59,7 +59,9 @@ def parse_targets(probes: DataFrame) -> DataFrame:
     JSON numbers are read as their digits.
     """
     parsed = F.from_json(F.col("target"), TARGET_SCHEMA)
-    is_object = F.json_object_keys(F.col("target")).isNotNull()
+    # Wrapped in an array, the target must be its only value: no text may follow the object.
+    is_object = (F.json_object_keys(F.col("target")).isNotNull() & F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), "target", F.lit("]"))) == 1, F.lit(False)))
     any_missing = F.lit(False)
     for name in TARGET_FIELDS:
         any_missing = any_missing | parsed[name].isNull()

@@ -101,9 +101,12 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 UPSTREAM_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
 
 
-def upstream_time_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+def upstream_time_quantiles(clean: DataFrame, accuracy: int = 10000,
+                            by: list[str] | None = None) -> DataFrame:
     """Approximate median, 95th and 99th percentile of upstream time per UTC hour.
 
+    ``by`` names further columns to group by, such as the web host.
+
     Only single numbers count (not ``-`` or a list of retries). The quantile
     sketch is merged map-side; ``accuracy`` bounds the rank error to
     ``n / accuracy``.
@@ -112,13 +115,22 @@ def upstream_time_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFram
                      F.col("upstream_time").cast("double"))
     hour = F.date_trunc("hour", event_time(F.col("time_local"), F.col("utc_offset")))
     q = F.percentile_approx("seconds", [0.5, 0.95, 0.99], accuracy)
-    return (clean.select(hour.alias("hour"), seconds.alias("seconds"))
+    keys = [*(by or []), "hour"]
+    return (clean.select(*(by or []), hour.alias("hour"), seconds.alias("seconds"))
             .where(F.col("seconds").isNotNull())
-            .groupBy("hour").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-            .select("hour", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select(*keys, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
 
 
+def status_class_trend(clean: DataFrame) -> DataFrame:
+    """Requests per UTC hour and the shares of 2xx, 3xx, 4xx and 5xx among them."""
+    hour = F.date_trunc("hour", event_time(F.col("time_local"), F.col("utc_offset")))
+    shares = [F.avg((F.floor(F.col("status") / 100) == c).cast("double")).alias(f"share_{c}xx")
+              for c in (2, 3, 4, 5)]
+    return clean.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("requests"), *shares)
+
+
 def distinct_clients_per_hour(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct client addresses per UTC hour."""
     hour = F.date_trunc("hour", event_time(F.col("time_local"), F.col("utc_offset")))

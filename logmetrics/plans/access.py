@@ -144,6 +144,16 @@ def upstream_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.upstream_time_quantiles(clean_regex(spark, folder))
 
 
+def upstream_time_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Upstream-time quantiles per web host and hour, to find a slow backend behind one host."""
+    return traffic.upstream_time_quantiles(_regex_clean(spark, folder, ["kafka_key"]),
+                                           by=["kafka_key"])
+
+
+def status_class_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.status_class_trend(_positional(spark, folder, with_offset=True))
+
+
 def distinct_clients_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.distinct_clients_per_hour(_positional(spark, folder, with_offset=True))
 
@@ -338,6 +348,12 @@ REJECT_SUMMARY_SQL = ("WITH " + ACCESS_LINES_SQL +
                       "WHERE reason IS NOT NULL GROUP BY 1, 2")
 
 # Exact distinct counts; the job's estimate must stay within 5 percent.
+STATUS_CLASS_TREND_SQL = ("WITH " + ACCESS_LINES_SQL + """
+SELECT date_trunc('hour', ts) AS hour, count(*) AS requests, avg(CAST(status // 100 = 2 AS INT)) AS share_2xx,
+       avg(CAST(status // 100 = 3 AS INT)) AS share_3xx, avg(CAST(status // 100 = 4 AS INT)) AS share_4xx,
+       avg(CAST(status // 100 = 5 AS INT)) AS share_5xx
+FROM pos_clean GROUP BY 1""")
+
 DISTINCT_CLIENTS_PER_HOUR_SQL = ("WITH " + ACCESS_LINES_SQL +
                                  "SELECT date_trunc('hour', ts) AS hour, count(DISTINCT ip) AS clients "
                                  "FROM pos_clean GROUP BY 1")

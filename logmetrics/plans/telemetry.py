@@ -15,7 +15,8 @@ from logmetrics.operators import catalog as cat
 from logmetrics.operators import fleet
 from logmetrics.operators import points as pt
 from logmetrics.operators import telemetry as tm
-from logmetrics.session import use_utc
+from logmetrics.session import job_folder, use_utc
+from logmetrics.sinks.transports import queue_files
 from logmetrics.sources import tables
 
 
@@ -117,6 +118,14 @@ def heap_usage_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return al.heap_usage_alerts(telemetry_snapshot(spark, folder)).drop("collected_at")
 
 
+def pool_exhaustion_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for full connection pools, also appended to the alert queue as JSON messages."""
+    alerts = al.pool_exhaustion_alerts(_ok(spark, folder), c3p0_pool_metrics(spark, folder),
+                                       jdbc_pool_metrics(spark, folder))
+    queue_files(job_folder(spark, "pool_alerts"))(al.alert_queue_messages(alerts), 0)
+    return alerts
+
+
 def alert_queue_messages(spark: SparkSession, folder: str) -> DataFrame:
     return al.alert_queue_messages(_alerts(spark, folder))
 

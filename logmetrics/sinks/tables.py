@@ -2,6 +2,7 @@
 
 - ``write_batch``: a stream batch goes to its own ``batch_id=<n>`` folder with
   overwrite, so a replayed batch replaces its earlier attempt.
+- ``first_deliveries``: the rows of a batch that no earlier batch has had.
 - ``upsert``: copy-on-write merge by key into a versioned table. Each merge
   writes a new ``version=<n>`` folder; readers take the newest version that
   finished (``_SUCCESS`` present), so a failed merge leaves the old table.
@@ -35,6 +36,34 @@ def read_batches(spark: SparkSession, table: str, schema: str, fmt: str = "parqu
     return spark.read.format(fmt).load(table)
 
 
+def first_deliveries(batch: DataFrame, seen: str, batch_id: int, key: dict[str, str], number: str,
+                     width: int = 100_000) -> DataFrame:
+    """The rows of ``batch`` that no other batch has had, one for each ``key`` (name: type).
+
+    Keys are recorded in the table ``seen``, in ranges of ``width`` of the
+    column ``number``. A batch only reads the ranges it touches, so late rows
+    are recognised however late they come, and old ranges cost nothing. A
+    replayed batch ignores what its earlier attempt recorded.
+    """
+    spark = batch.sparkSession
+    rows = (batch.dropDuplicates(list(key))
+            .withColumn("key_range", F.floor(F.col(number) / width).cast("bigint")).persist())
+    fs, path = _fs(spark, seen)
+    fresh = rows
+    if fs.exists(path):
+        touched = [r[0] for r in rows.select("key_range").distinct().collect()]
+        schema = ", ".join([*(f"{name} {kind}" for name, kind in key.items()),
+                            "batch_id BIGINT", "key_range BIGINT"])
+        known = spark.read.schema(schema).parquet(seen).where(
+            F.col("key_range").isin(touched) & (F.col("batch_id") != batch_id))
+        fresh = rows.join(known.select(*key), list(key), "left_anti")
+    fresh = fresh.persist()
+    (fresh.select(*key, "key_range").write.mode("overwrite").partitionBy("key_range")
+     .parquet(os.path.join(seen, f"batch_id={batch_id}")))
+    rows.unpersist()
+    return fresh.drop("key_range")
+
+
 def latest_rows(df: DataFrame, key: list[str], order: str = "batch_id") -> DataFrame:
     """Per key, the row of the greatest ``order`` (merge on read)."""
     others = [c for c in df.columns if c not in key]

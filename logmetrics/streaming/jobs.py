@@ -7,11 +7,10 @@ returns: a failed write fails the batch, and a restart resumes from the
 stored offsets (at-least-once delivery). Outputs are written per batch id
 with overwrite, so a replayed batch replaces its earlier attempt.
 
-Redelivered queue messages are identical rows with the same arrival time, so
-``dropDuplicatesWithinWatermark`` on the arrival time removes them with state
-bounded by the watermark delay. The delay must cover how far arrival times
-run out of order across queue partitions: a message that arrives more than
-the delay behind the newest one is treated as late and dropped.
+Queue messages and probes can be delivered again, also in a much later batch.
+Each job records the keys it has had in a table beside its checkpoint and drops
+rows that it finds there. Nothing depends on arrival times, so late messages
+count like any other, and no state is held in memory.
 
 Per-batch counts are keyed by the arrival window (``batch_start``) rather than
 by micro-batch, so results do not depend on how the input was cut into
@@ -35,9 +34,8 @@ from logmetrics.operators import points as pt
 from logmetrics.operators import telemetry as tm
 from logmetrics.operators.messages import LINE_KEY, message_lines
 from logmetrics.operators.transforms import explode_words
-from logmetrics.sinks.tables import write_batch
+from logmetrics.sinks.tables import first_deliveries, write_batch
 from logmetrics.sinks.transports import Transport
-from logmetrics.sources.tables import MESSAGE_KEY
 
 PRODUCTION_TRIGGERS = {"access_clean": {"processingTime": "30 seconds"},
                        "status_counts": {"processingTime": "60 seconds"},
@@ -45,13 +43,24 @@ PRODUCTION_TRIGGERS = {"access_clean": {"processingTime": "30 seconds"},
                        "telemetry": {"processingTime": "10 seconds"}}
 
 
-def distinct_messages(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    return messages.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+def _start(stream: DataFrame, each, checkpoint: str, trigger: dict, key: dict[str, str],
+           number: str) -> StreamingQuery:
+    """Run ``each`` on the rows of every batch that were not delivered before."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, f"{checkpoint}-seen", batch_id, key, number).persist()
+        each(fresh, batch_id)
+        fresh.unpersist()
+    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
 
 
-def _start(stream: DataFrame, each, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:
-    return (stream.writeStream.outputMode(mode).foreachBatch(each)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+def _on_messages(messages: DataFrame, each, checkpoint: str, trigger: dict) -> StreamingQuery:
+    kinds = {"topic": "STRING", "kafka_partition": "INT", "kafka_offset": "BIGINT"}
+    return _start(messages, each, checkpoint, trigger, kinds, "kafka_offset")
+
+
+def _on_probes(probes: DataFrame, each, checkpoint: str, trigger: dict) -> StreamingQuery:
+    return _start(probes, each, checkpoint, trigger, {"probe_id": "BIGINT"}, "probe_id")
 
 
 def access_clean_stream(messages: DataFrame, clean_table: str, quarantine_table: str,
@@ -59,7 +68,6 @@ def access_clean_stream(messages: DataFrame, clean_table: str, quarantine_table:
                         trigger: dict | None = None) -> StreamingQuery:
     """Clean lines by pattern, quarantine rejects and count messages per batch."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         n_messages = batch.count()
         parsed = al.regex_fields(message_lines(batch)).persist()
         write_batch(parsed.where(F.col("reason").isNull()).select(*LINE_KEY, *al.REGEX_COLUMNS),
@@ -71,8 +79,7 @@ def access_clean_stream(messages: DataFrame, clean_table: str, quarantine_table:
                                           "batch_id BIGINT, n_messages BIGINT").drop("batch_id"),
                     counts_table, batch_id)
         parsed.unpersist()
-        batch.unpersist()
-    return _start(distinct_messages(messages), each, checkpoint,
+    return _on_messages(messages, each, checkpoint,
                   trigger or PRODUCTION_TRIGGERS["access_clean"])
 
 
@@ -84,7 +91,7 @@ def status_count_stream(messages: DataFrame, sink: Transport, checkpoint: str,
         counts = (clean.groupBy(F.window("kafka_ts", window).start.alias("batch_start"), "status")
                   .agg(F.count(F.lit(1)).alias("n")))
         sink(counts, batch_id)
-    return _start(distinct_messages(messages), each, checkpoint,
+    return _on_messages(messages, each, checkpoint,
                   trigger or PRODUCTION_TRIGGERS["status_counts"])
 
 
@@ -96,7 +103,7 @@ def access_point_stream(messages: DataFrame, store: Transport, points_table: str
         write_batch(points, points_table, batch_id)
         store(points.select("point"), batch_id)
         points.unpersist()
-    return _start(distinct_messages(messages), each, checkpoint,
+    return _on_messages(messages, each, checkpoint,
                   trigger or PRODUCTION_TRIGGERS["access_clean"])
 
 
@@ -109,72 +116,74 @@ def top_words_stream(messages: DataFrame, counts_table: str, checkpoint: str,
         counts = (words.groupBy(F.window("kafka_ts", window).start.alias("batch_start"), "word")
                   .agg(F.count(F.lit(1)).alias("n")))
         write_batch(counts, counts_table, batch_id)
-    return _start(distinct_messages(messages), each, checkpoint,
+    return _on_messages(messages, each, checkpoint,
                   trigger or PRODUCTION_TRIGGERS["top_words"])
 
 
 def status_minute_stream(messages: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Running status counts per event-time minute, merged into a table.
+    """Status counts per event-time minute, added up over all batches when read.
 
-    A stateful aggregation keeps each minute's count in the state store; every
-    batch emits the minutes it changed (update mode), and the table keeps the
-    newest count per minute, so late lines update their minute and a restart
-    resumes from the stored state without counting twice.
+    Each batch writes what it adds to the minutes it touches, so a late line
+    updates its minute however late it comes, and a replay replaces its part.
     """
-    lines = message_lines(distinct_messages(messages))
-    clean = al.clean_positional(lines, with_offset=True)
-    minute = F.date_trunc("minute", event_time(F.col("time_local"), F.col("utc_offset")))
-    counts = clean.groupBy(minute.alias("minute"), "status").agg(F.count(F.lit(1)).alias("n"))
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-    return _start(counts, each, checkpoint, trigger or PRODUCTION_TRIGGERS["status_counts"],
-                  mode="update")
+        clean = al.clean_positional(message_lines(batch), with_offset=True)
+        minute = F.date_trunc("minute", event_time(F.col("time_local"), F.col("utc_offset")))
+        counts = clean.groupBy(minute.alias("minute"), "status").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(counts, table, batch_id)
+    return _on_messages(messages, each, checkpoint, trigger or PRODUCTION_TRIGGERS["status_counts"])
 
 
 class CatalogCache:
     """The catalog versions, reloaded every batch; a failed reload keeps the last.
 
-    ``load`` returns the ``catalog_updates`` rows. The first load must succeed.
+    ``load`` returns the ``catalog_updates`` rows. Every good catalog is written
+    to a folder of its own under ``folder`` and read from there, so it does not
+    depend on its source any more. The first load must succeed.
     """
 
-    def __init__(self, load: Callable[[], DataFrame]):
+    def __init__(self, load: Callable[[], DataFrame], folder: str):
         self._load = load
+        self._folder = folder
+        self._loads = 0
         self._versions: DataFrame | None = None
-        self.refresh(first=True)
+        self.refresh()
 
-    def refresh(self, first: bool = False) -> DataFrame:
+    def refresh(self) -> DataFrame:
+        path = f"{self._folder}/load={self._loads}"
+        self._loads += 1
         try:
-            versions = cat.catalog_versions(cat.catalog_entries(self._load())).persist()
-            versions.count()
+            versions = cat.catalog_versions(cat.catalog_entries(self._load()))
+            versions.write.mode("overwrite").parquet(path)
         except Exception:
-            if first or self._versions is None:
+            if self._versions is None:
                 raise
             return self._versions
-        if self._versions is not None:
-            self._versions.unpersist()
-        self._versions = versions
-        return versions
+        self._versions = versions.sparkSession.read.parquet(path)
+        return self._versions
 
 
-def telemetry_stream(probes: DataFrame, load_readings: Callable[[], DataFrame],
+def telemetry_stream(probes: DataFrame,
                      catalog: CatalogCache, store: Transport, queue: Transport,
                      points_table: str, rejects_table: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Probes to JVM and pool points for the store, and alerts for the queue.
 
+    A probe comes with its readings in one column (see ``probes_with_readings``),
+    so a batch reads nothing but its own input and the catalog.
+
     Each batch parses its probes once, quarantines unusable targets, builds
     the snapshots once (persisted for both outputs), names c3p0 pools with the
     catalog version in force at each probe's time, then writes the points and
     the alert messages.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = tm.parse_targets(tm.distinct_probes(batch)).persist()
+        parsed = tm.parse_targets(batch.drop("readings")).persist()
         write_batch(tm.target_rejects(parsed), rejects_table, batch_id)
         targets = tm.valid_targets(parsed)
         ok = targets.where(F.col("scan_result") == 0)
-        readings = load_readings().join(ok.select("probe_id"), "probe_id", "left_semi")
+        readings = batch.select("probe_id", F.inline("readings"))
         snapshots = tm.telemetry_snapshot(ok, readings).persist()
         keyed = ok.withColumn("key", F.concat_ws("_", "ip", "instance"))
         c3p0 = tm.c3p0_pool_metrics(keyed, readings, ["ip", "instance", "collected_at", "key"])
@@ -190,19 +199,19 @@ def telemetry_stream(probes: DataFrame, load_readings: Callable[[], DataFrame],
         queue(alert_ops.alert_queue_messages(alerts), batch_id)
         for df in (points, snapshots, parsed):
             df.unpersist()
-    return _start(probes, each, checkpoint, trigger or PRODUCTION_TRIGGERS["telemetry"])
+    return _on_probes(probes, each, checkpoint, trigger or PRODUCTION_TRIGGERS["telemetry"])
 
 
-def catalog_enrich_stream(probes: DataFrame, load_readings: Callable[[], DataFrame],
+def catalog_enrich_stream(probes: DataFrame,
                           catalog: CatalogCache, table: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Name each c3p0 pool with the catalog version in force at its probe's time."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        ok = tm.valid_targets(tm.parse_targets(tm.distinct_probes(batch))) \
+        ok = tm.valid_targets(tm.parse_targets(batch.drop("readings"))) \
             .where(F.col("scan_result") == 0)
-        readings = load_readings().join(ok.select("probe_id"), "probe_id", "left_semi")
+        readings = batch.select("probe_id", F.inline("readings"))
         keyed = ok.withColumn("key", F.concat_ws("_", "ip", "instance"))
         c3p0 = tm.c3p0_pool_metrics(keyed, readings, ["ip", "instance", "collected_at", "key"])
         named = cat.name_pools(c3p0, catalog.refresh(), "collected_at")
         write_batch(named.select("probe_id", "object_name", "name"), table, batch_id)
-    return _start(probes, each, checkpoint, trigger or PRODUCTION_TRIGGERS["telemetry"])
+    return _on_probes(probes, each, checkpoint, trigger or PRODUCTION_TRIGGERS["telemetry"])
