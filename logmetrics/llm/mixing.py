@@ -131,7 +131,7 @@ def fit_rates(docs: DataFrame, domains: list[str], shares: dict[str, float],
             out[k] = n
         return out
 
-    wanted = np.array([max(0.0, shares.get(d, 0.0)) for d in domains])
+    wanted = np.array([max(0.0, shares.get(d, 0.0)) for d in domains], float)
     steps = np.zeros((0, len(domains)))
     there = domain_totals(steps)
     if there.sum() and wanted.sum():
