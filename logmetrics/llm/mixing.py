@@ -22,7 +22,7 @@ from logmetrics.llm.common import hashed_sample, id_and_text, settled, split_wor
 from logmetrics.sources.tables import read_table
 
 # Labelled rows that the classifier is fitted on, at most.
-FIT_ROWS = 4_000
+FIT_ROWS = 2_000
 BUCKETS = 1 << 12
 TOLERANCE = 1e-4
 MOST_STEPS = 60
@@ -69,7 +69,10 @@ def fit_domains(labelled: DataFrame, rows: int = FIT_ROWS, rounds: int = 200) ->
         F.coalesce("text", F.lit("")).alias("text"), "domain")
     sample = hashed_sample(known, rows, "text").toPandas().sort_values(["text", "domain"])
     domains = sorted(sample["domain"].unique()) or [""]
-    x = trigram_shares(pa.array(sample["text"], pa.string())) if len(sample) else np.zeros((0, BUCKETS))
+    texts = pa.array(sample["text"], pa.string())
+    # Few texts at a time, as each has a number for every bucket.
+    x = np.concatenate([np.zeros((0, BUCKETS), np.float32), *(
+        trigram_shares(texts.slice(i, 250)).astype(np.float32) for i in range(0, len(texts), 250))])
     y = np.eye(len(domains))[np.searchsorted(domains, sample["domain"])] if len(sample) else np.zeros((0, 1))
     weights, base = np.zeros((BUCKETS, len(domains))), np.zeros(len(domains))
     for _ in range(rounds if len(domains) > 1 else 0):

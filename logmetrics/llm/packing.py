@@ -22,6 +22,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ GROUPS = 32
 # Ranks are counted within this many parts of each length, so that a length
 # that a large share of all pieces has is spread over many tasks.
 RANK_PARTS = 64
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -59,27 +60,32 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.words = pa.array([" "], pa.string())
+        self.entries = {" ": 0}
         self.ids = np.array([self.end_id], np.uint32)
         self.lengths = np.ones(1, np.int64)
         self.starts = np.zeros(1, np.int64)
 
     def places(self, words: pa.Array) -> np.ndarray:
         """The entry of each of these distinct words."""
-        if len(self.words) > REMEMBERED_WORDS:
+        if len(self.entries) > REMEMBERED_WORDS:
             self.clear()
-        new = words.filter(pc.is_null(pc.index_in(words, value_set=self.words)))
-        if len(new):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                new.to_pylist(), add_special_tokens=False)]
+        texts = words.to_pylist()
+        new = [w for w in texts if w not in self.entries]
+        if new:
+            # Lower-case letters are one unit for the merges and need no normalising.
+            plain = [w.isascii() and w.isalpha() for w in new]
+            merge = self.tokenizer.model.tokenize
+            rest = iter(self.tokenizer.encode_batch_fast(
+                [w for w, p in zip(new, plain) if not p], add_special_tokens=False))
+            found = [[t.id for t in merge(w)] if p else next(rest).ids for w, p in zip(new, plain)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             self.starts = np.concatenate(
                 [self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, ids])
-            self.words = pa.concat_arrays([self.words, new])
-        return pc.index_in(words, value_set=self.words).to_numpy().astype(np.int64)
+            self.entries.update(zip(new, range(len(self.entries), len(self.entries) + len(new))))
+        return np.fromiter(map(self.entries.__getitem__, texts), np.int64, len(texts))
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets of each text's ids, end id included, and the ids of all texts."""
