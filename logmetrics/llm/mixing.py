@@ -24,7 +24,7 @@ from logmetrics.sources.tables import read_table
 # Labelled rows that the classifier is fitted on, at most.
 FIT_ROWS = 2_000
 BUCKETS = 1 << 12
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 MOST_STEPS = 60
 # Shares of tokens by language that the mix is brought to.
 LANGUAGE_SHARES = {"en": 0.58, "de": 0.16, "fr": 0.16, "es": 0.10}
@@ -74,10 +74,11 @@ def fit_domains(labelled: DataFrame, rows: int = FIT_ROWS, rounds: int = 200) ->
     x = np.concatenate([np.zeros((0, BUCKETS), np.float32), *(
         trigram_shares(texts.slice(i, 250)).astype(np.float32) for i in range(0, len(texts), 250))])
     y = np.eye(len(domains))[np.searchsorted(domains, sample["domain"])] if len(sample) else np.zeros((0, 1))
-    weights, base = np.zeros((BUCKETS, len(domains))), np.zeros(len(domains))
+    weights = np.zeros((BUCKETS, len(domains)), np.float32)
+    base = np.zeros(len(domains), np.float32)
     for _ in range(rounds if len(domains) > 1 else 0):
-        error = (softmax(x @ weights + base) - y) / len(x)
-        weights -= 4 * (x.T @ error + 1e-5 * weights)
+        error = ((softmax(x @ weights + base) - y) / len(x)).astype(np.float32)
+        weights -= 4 * (x.T @ error + np.float32(1e-5) * weights)
         base -= 4 * error.sum(axis=0)
     return DomainClassifier(domains, weights, base)
 
