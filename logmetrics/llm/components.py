@@ -35,14 +35,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """node and root (its component's smallest node) for every node in ``links`` (a, b).
 
     Alternates two steps that keep components and shorten paths, until every
-    node is linked to its root alone. The links of each round are written to the
-    shared checkpoint folder. Nodes that equal their root are left out.
+    node is linked to its root alone. The links of each step are written to the
+    shared checkpoint folder, as the next step reads them several times. Nodes
+    that equal their root are left out.
     """
     links = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .where("a != b").distinct())
     state = None
     while True:
-        links = settled(linked_to_smallest(linked_to_smallest(links, False), True))
+        links = settled(linked_to_smallest(links, False))
+        links = settled(linked_to_smallest(links, True))
         new = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
