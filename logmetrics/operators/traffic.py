@@ -72,17 +72,32 @@ def client_sessions(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Uses Spark's session windows. A session window of one request spans
     ``[ts, ts + gap)``; widening the gap by one microsecond makes a gap of
-    exactly ``gap_minutes`` continue the visit, as intended. With
-    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
-    on, each task merges its own requests into sessions before the shuffle,
-    so a busy crawler sends sessions rather than requests across the network.
+    exactly ``gap_minutes`` continue the visit, as intended. Each hour of a
+    client is done on its own first, so a busy crawler is spread over many
+    tasks, and only its hourly runs are joined in one.
     """
     ts = event_time(F.col("time_local"), F.col("utc_offset"))
     gap = f"{gap_minutes * 60 * 1000000 + 1} microseconds"
-    return (clean.select("ip", ts.alias("ts"))
-            .groupBy("ip", F.session_window("ts", gap).alias("visit"))
+    runs = (clean.select("ip", ts.alias("ts"), F.date_trunc("hour", ts).alias("hour"))
+            .groupBy("ip", "hour", F.session_window("ts", gap).alias("visit"))
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("requests"))
+                 F.count(F.lit(1)).alias("requests")))
+    return joined_sessions(runs, gap_minutes)
+
+
+def joined_sessions(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join a client's runs of requests that lie no more than ``gap_minutes`` apart."""
+    by_start = Window.partitionBy("ip").orderBy("session_start", "session_end")
+    last_end = F.max(F.unix_micros("session_end")).over(
+        by_start.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("session_start") - last_end
+    opens = F.when(pause <= gap_minutes * 60 * 1000000, 0).otherwise(1)
+    return (runs.withColumn("opens", opens)
+            .withColumn("visit_no", F.sum("opens").over(
+                by_start.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("ip", "visit_no")
+            .agg(F.min("session_start").alias("session_start"),
+                 F.max("session_end").alias("session_end"), F.sum("requests").alias("requests"))
             .select("ip", "session_start", "session_end", "requests"))
 
 

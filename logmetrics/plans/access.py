@@ -128,7 +128,6 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     return traffic.client_sessions(_positional(spark, folder, with_offset=True))
 
 

@@ -11,6 +11,9 @@ from logmetrics.operators.messages import LINE_KEY, distinct_lines, message_line
 from logmetrics.sinks.tables import read_current, upsert
 from logmetrics.sources.streams import text_scan
 
+# New messages have new offsets, so a merge leaves the parts of older ones alone.
+OFFSETS_PER_PART = 100_000
+
 
 def merge_clean_log(spark: SparkSession, messages: DataFrame, table: str,
                     quarantine: str) -> DataFrame:
@@ -22,8 +25,9 @@ def merge_clean_log(spark: SparkSession, messages: DataFrame, table: str,
     parsed = al.regex_fields(message_lines(messages)).persist()
     clean = distinct_lines(parsed.where(F.col("reason").isNull()).select(*LINE_KEY, *al.REGEX_COLUMNS))
     rejects = distinct_lines(parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"))
-    merged = upsert(spark, clean, table, LINE_KEY)
-    upsert(spark, rejects, quarantine, LINE_KEY)
+    offsets = F.floor(F.col("kafka_offset") / OFFSETS_PER_PART)
+    merged = upsert(spark, clean, table, LINE_KEY, offsets)
+    upsert(spark, rejects, quarantine, LINE_KEY, offsets)
     parsed.unpersist()
     return merged
 

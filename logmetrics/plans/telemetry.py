@@ -7,6 +7,8 @@ or from the per-probe snapshot.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ from logmetrics.operators import fleet
 from logmetrics.operators import points as pt
 from logmetrics.operators import telemetry as tm
 from logmetrics.session import job_folder, use_utc
+from logmetrics.sinks.tables import upsert
 from logmetrics.sinks.transports import queue_files
 from logmetrics.sources import tables
 
+# Parts of the table of instance states; it grows with the fleet, not with traffic.
+INSTANCE_PARTS = 16
+
 
 def _parsed(spark, folder) -> DataFrame:
     use_utc(spark)
@@ -53,23 +59,30 @@ def collection_times(spark: SparkSession, folder: str) -> DataFrame:
     return tm.collection_times(_targets(spark, folder))
 
 
-def telemetry_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def _snapshots(spark, folder) -> DataFrame:
     return tm.telemetry_snapshot(_ok(spark, folder), _readings(spark, folder))
 
 
+def telemetry_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per successful probe, written to a table of this run."""
+    table = os.path.join(job_folder(spark, "telemetry"), "snapshots")
+    _snapshots(spark, folder).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def jvm_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry_snapshot(spark, folder).select(
+    return _snapshots(spark, folder).select(
         "probe_id", "tomcat_version", "heap_used", "heap_max", "nonheap_used", "nonheap_max",
         "thread_count", "peak_thread_count")
 
 
 def session_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry_snapshot(spark, folder).select("probe_id", "active_sessions",
+    return _snapshots(spark, folder).select("probe_id", "active_sessions",
                                                     "max_active_sessions")
 
 
 def http_thread_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry_snapshot(spark, folder).select("probe_id", "max_threads",
+    return _snapshots(spark, folder).select("probe_id", "max_threads",
                                                     "current_thread_count")
 
 
@@ -106,7 +119,7 @@ def pool_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _alerts(spark, folder) -> DataFrame:
     failures = al.probe_failure_alerts(_targets(spark, folder))
-    heap = al.heap_usage_alerts(telemetry_snapshot(spark, folder))
+    heap = al.heap_usage_alerts(_snapshots(spark, folder))
     return al.all_alerts(failures, heap)
 
 
@@ -115,7 +128,7 @@ def probe_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heap_usage_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return al.heap_usage_alerts(telemetry_snapshot(spark, folder)).drop("collected_at")
+    return al.heap_usage_alerts(_snapshots(spark, folder)).drop("collected_at")
 
 
 def pool_exhaustion_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,11 +148,11 @@ def alert_counts_by_team(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jvm_points(spark: SparkSession, folder: str) -> DataFrame:
-    return pt.jvm_points(telemetry_snapshot(spark, folder))
+    return pt.jvm_points(_snapshots(spark, folder))
 
 
 def _pool_points(spark, folder, as_of: bool = False) -> DataFrame:
-    snapshots = telemetry_snapshot(spark, folder)
+    snapshots = _snapshots(spark, folder)
     named = _named_c3p0(spark, folder, as_of).drop("ip", "instance", "collected_at", "key")
     tomcat = jdbc_pool_metrics(spark, folder)
     return pt.pool_points(snapshots, named, tomcat)
@@ -164,19 +177,30 @@ def instance_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heap_usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.heap_usage_hourly(telemetry_snapshot(spark, folder))
+    return fleet.heap_usage_hourly(_snapshots(spark, folder))
 
 
 def pool_saturation(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.pool_saturation(c3p0_pool_metrics(spark, folder), _targets(spark, folder))
 
 
+def merge_instance_states(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
+    """Bring the table of every instance's latest snapshot up to date.
+
+    An older snapshot never replaces a newer one, so runs may come in any order.
+    """
+    return upsert(spark, fleet.latest_instance_state(snapshots), table, ["ip", "instance"],
+                  F.pmod(F.xxhash64("ip", "instance"), F.lit(INSTANCE_PARTS)),
+                  newer=F.struct("collected_at", "probe_id"))
+
+
 def latest_instance_state(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.latest_instance_state(telemetry_snapshot(spark, folder))
+    table = os.path.join(job_folder(spark, "telemetry"), "instances")
+    return merge_instance_states(spark, _snapshots(spark, folder), table)
 
 
 def version_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.version_inventory(latest_instance_state(spark, folder))
+    return fleet.version_inventory(fleet.latest_instance_state(_snapshots(spark, folder)))
 
 
 def unnamed_pools(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +208,7 @@ def unnamed_pools(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heap_exhaustion_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.heap_exhaustion_forecast(telemetry_snapshot(spark, folder))
+    return fleet.heap_exhaustion_forecast(_snapshots(spark, folder))
 
 
 def catalog_enrich(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,11 @@
 - ``write_batch``: a stream batch goes to its own ``batch_id=<n>`` folder with
   overwrite, so a replayed batch replaces its earlier attempt.
 - ``first_deliveries``: the rows of a batch that no earlier batch has had.
-- ``upsert``: copy-on-write merge by key into a versioned table. Each merge
-  writes a new ``version=<n>`` folder; readers take the newest version that
-  finished (``_SUCCESS`` present), so a failed merge leaves the old table.
+- ``earlier_batches``: what a stream has written before the batch at hand.
+- ``upsert``: copy-on-write merge by key into a table cut into parts. Each merge
+  writes the parts it changes to a new ``version=<n>`` folder. Readers take each
+  part from the newest version that finished (``_SUCCESS`` present), so a failed
+  merge leaves the old table.
 - ``latest_rows``: merge-on-read, for tables written as batches of updates.
 """
 
@@ -36,6 +38,17 @@ def read_batches(spark: SparkSession, table: str, schema: str, fmt: str = "parqu
     return spark.read.format(fmt).load(table)
 
 
+def earlier_batches(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows of the batches before ``batch_id``, so that a replay ignores its earlier attempt.
+
+    ``schema`` names all columns, ``batch_id`` included.
+    """
+    fs, path = _fs(spark, table)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).where(F.col("batch_id") < batch_id)
+
+
 def first_deliveries(batch: DataFrame, seen: str, batch_id: int, key: dict[str, str], number: str,
                      width: int = 100_000) -> DataFrame:
     """The rows of ``batch`` that no other batch has had, one for each ``key`` (name: type).
@@ -84,31 +97,51 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(found)
 
 
+def _newest_parts(spark: SparkSession, table: str) -> dict[int, str]:
+    """Each part's folder in the newest finished version that holds it."""
+    found = {}
+    for version in _versions(spark, table):
+        folder = os.path.join(table, f"version={version:08d}")
+        fs, path = _fs(spark, folder)
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("part="):
+                found[int(name.removeprefix("part="))] = os.path.join(folder, name)
+    return found
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = _versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table, f"version={versions[-1]:08d}"))
+    """The table's rows; None if it has none yet."""
+    parts = _newest_parts(spark, table)
+    return spark.read.parquet(*parts.values()) if parts else None
 
 
-def upsert(spark: SparkSession, updates: DataFrame, table: str, key: list[str],
+def upsert(spark: SparkSession, updates: DataFrame, table: str, key: list[str], part: Column,
            newer: Column | None = None) -> DataFrame:
-    """Merge ``updates`` into ``table`` by ``key`` and return the new version.
+    """Merge ``updates`` into ``table`` by ``key`` and return the merged table.
 
-    A key's row is replaced by the update's; with ``newer`` (a column present
+    ``part`` is a whole number that follows from the key. Only the parts that
+    have updates are read and written again. A key's row is replaced by the update's; with ``newer`` (a column present
     in both), only by an update whose value is not smaller, so an older row
     never replaces a newer one whatever order the runs come in. Rows are never
-    deleted. The merged table is written as the next version.
+    deleted.
     """
-    current = read_current(spark, table)
+    place = F.coalesce(part.cast("bigint"), F.lit(-1))
+    updates = updates.persist()
+    touched = {r[0] for r in updates.select(place).distinct().collect()}
+    old = [path for number, path in _newest_parts(spark, table).items() if number in touched]
     version = (_versions(spark, table) or [0])[-1] + 1
     marked = updates.withColumn("_src", F.lit(1))
-    if current is not None:
-        marked = current.select(*updates.columns).withColumn("_src", F.lit(0)).unionByName(marked)
+    if old:
+        current = spark.read.parquet(*old).select(*updates.columns)
+        marked = current.withColumn("_src", F.lit(0)).unionByName(marked)
     order = F.struct(newer, F.col("_src")) if newer is not None else F.col("_src")
     others = [c for c in updates.columns if c not in key]
     merged = (marked.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_r"))
               .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]))
-    target = os.path.join(table, f"version={version:08d}")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    (merged.withColumn("part", place).hint("rebalance", F.col("part"))
+     .write.mode("overwrite").partitionBy("part")
+     .parquet(os.path.join(table, f"version={version:08d}")))
+    updates.unpersist()
+    current = read_current(spark, table)
+    return updates.limit(0) if current is None else current.select(*updates.columns)

@@ -21,8 +21,9 @@ which readers add up.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,8 +34,10 @@ from logmetrics.operators import catalog as cat
 from logmetrics.operators import points as pt
 from logmetrics.operators import telemetry as tm
 from logmetrics.operators.messages import LINE_KEY, message_lines
+from logmetrics.operators.traffic import client_sessions, joined_sessions
 from logmetrics.operators.transforms import explode_words
-from logmetrics.sinks.tables import first_deliveries, write_batch
+from logmetrics.sinks.tables import (earlier_batches, first_deliveries, latest_rows, read_batches,
+                                     write_batch)
 from logmetrics.sinks.transports import Transport
 
 PRODUCTION_TRIGGERS = {"access_clean": {"processingTime": "30 seconds"},
@@ -135,6 +138,51 @@ def status_minute_stream(messages: DataFrame, table: str, checkpoint: str,
     return _on_messages(messages, each, checkpoint, trigger or PRODUCTION_TRIGGERS["status_counts"])
 
 
+SESSION_COLUMNS = ["ip", "session_start", "session_end", "requests"]
+SESSION_SCHEMA = ("ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, "
+                  "batch_id BIGINT")
+
+
+def latest_sessions(rows: DataFrame) -> DataFrame:
+    """The sessions that stand after all batches in ``rows``."""
+    return (latest_rows(rows, ["ip", "session_start"]).where("requests > 0")
+            .select(*SESSION_COLUMNS))
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The current sessions of a table that ``client_session_stream`` keeps."""
+    return latest_sessions(read_batches(spark, table, SESSION_SCHEMA))
+
+
+def client_session_stream(messages: DataFrame, table: str, checkpoint: str, gap_minutes: int = 30,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Client visits, kept right however late a line comes.
+
+    A batch joins its own sessions to those stored near them in time and writes
+    the ones that change. A session that has got an earlier start leaves the
+    table by a row without requests. Sessions only grow, so the time range finds
+    the newest row of a session whenever it finds an older one.
+    """
+    gap = timedelta(minutes=gap_minutes)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        lines = al.clean_positional(message_lines(batch), with_offset=True)
+        new = client_sessions(lines, gap_minutes).persist()
+        first, last = new.agg(F.min("session_start"), F.max("session_end")).first()
+        stored = earlier_batches(batch.sparkSession, table, SESSION_SCHEMA, batch_id)
+        if first is not None:
+            stored = stored.where((F.col("session_end") >= F.lit(first - gap))
+                                  & (F.col("session_start") <= F.lit(last + gap)))
+        near = latest_sessions(stored.join(new.select("ip").distinct(), "ip", "left_semi")).persist()
+        joined = joined_sessions(near.unionByName(new), gap_minutes).persist()
+        gone = near.join(joined, ["ip", "session_start"], "left_anti")
+        write_batch(joined.join(near, SESSION_COLUMNS, "left_anti").unionByName(
+            gone.withColumn("requests", F.lit(0).cast("bigint"))), table, batch_id)
+        for rows in (joined, near, new):
+            rows.unpersist()
+    return _on_messages(messages, each, checkpoint, trigger or PRODUCTION_TRIGGERS["status_counts"])
+
+
 class CatalogCache:
     """The catalog versions, reloaded every batch; a failed reload keeps the last.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from logmetrics.operators import access_log as al
 from logmetrics.operators import alerts, catalog, fleet, telemetry
 from logmetrics.plans import access
+from logmetrics.plans import telemetry as telemetry_jobs
 from logmetrics.plans.streams import AVAILABLE_NOW, read_clean_table, run_access_clean, run_to_end
-from logmetrics.sinks.tables import read_batches
+from logmetrics.sinks.tables import read_batches, upsert
 from logmetrics.sources.streams import parquet_stream, text_scan
 from logmetrics.sources.tables import (MESSAGE_SCHEMA, PROBE_DELIVERY_SCHEMA, PROBE_SCHEMA,
                                        READING_SCHEMA, CATALOG_SCHEMA, probes_with_readings)
@@ -131,3 +132,43 @@ def test_host_quantiles_add_up_to_hours(spark):
 def test_carriage_return_is_no_line_end(spark, tmp_path):
     (tmp_path / "a.log").write_bytes(b"one\rtwo\nthree\n")
     assert sorted(r[0] for r in text_scan(spark, str(tmp_path)).collect()) == ["one\rtwo", "three"]
+
+
+def test_late_lines_extend_and_join_sessions(spark, tmp_path):
+    source, table = str(tmp_path / "source"), str(tmp_path / "sessions")
+
+    def request(offset: int, minute: int) -> tuple:
+        at = NOON + timedelta(minutes=minute)
+        line = message(1, NOON)[-1].replace("12:00:00", f"{at:%H:%M:%S}")
+        return ("nginx-access", 0, offset, "web1", at, line)
+
+    files(spark, source, MESSAGE_SCHEMA, [
+        [request(1, 0), request(2, 60)], [request(3, 200)], [request(4, 30), request(2, 60)],
+        [request(5, -20)]])
+    stream = parquet_stream(spark, source, MESSAGE_SCHEMA, max_files_per_trigger=1)
+    run_to_end(jobs.client_session_stream(stream, table, str(tmp_path / "c"), trigger=AVAILABLE_NOW))
+    found = sorted(tuple(r)[1:] for r in jobs.read_sessions(spark, table).collect())
+    at = [NOON + timedelta(minutes=m) for m in (-20, 60, 200)]
+    assert found == [(at[0], at[1], 4), (at[2], at[2], 1)]
+
+
+def test_instance_states_merge_in_any_order(spark, tmp_path):
+    probes = spark.createDataFrame(
+        [(i, f"10.0.0.{i % 3}", "a", NOON + timedelta(minutes=i)) for i in range(9)],
+        "probe_id BIGINT, ip STRING, instance STRING, collected_at TIMESTAMP")
+    snapshots = probes.select(*[F.col(c) if c in probes.columns else F.lit(None).cast("bigint").alias(c)
+                                for c in telemetry.SNAPSHOT_COLUMNS])
+    table = str(tmp_path / "instances")
+    for low in (6, 0, 3):
+        part = snapshots.where(F.col("probe_id").between(low, low + 2))
+        merged = telemetry_jobs.merge_instance_states(spark, part, table)
+    assert sorted(r["probe_id"] for r in merged.collect()) == [6, 7, 8]
+
+
+def test_merge_leaves_other_parts_alone(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (101, "b")], "id BIGINT, v STRING")
+    table, part = str(tmp_path / "t"), F.floor(F.col("id") / 100)
+    upsert(spark, rows, table, ["id"], part)
+    merged = upsert(spark, spark.createDataFrame([(1, "c")], "id BIGINT, v STRING"), table, ["id"], part)
+    assert sorted(map(tuple, merged.collect())) == [(1, "c"), (101, "b")]
+    assert [p.name for p in (tmp_path / "t" / "version=00000002").glob("part=*")] == ["part=0"]
