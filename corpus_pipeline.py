@@ -23,10 +23,23 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.good_documents(docs, quality.learn_quality(docs, labels))
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of id and text, as ids can be missing or repeated."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Rows without an id come last. Of rows that are delivered repeatedly, one stays.
+    """
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    ids = keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct().join(ids, "row_key")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
+    return keyed.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
