@@ -48,15 +48,21 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out languages over their share of tokens; no document is used twice.
+    """Repeat documents of languages under their share of tokens; every document stays.
 
-    A document stays if its fixed draw, from a hash of its id, is under its rate.
+    A document is used as often as its rate says. The part of a rate after the
+    point is the chance of one more use, by a fixed draw from a hash of the row.
     """
+    keyed = with_row_key(docs)
     labelled = docs.select("text", F.col("lang").alias("domain"))
-    rates = mixing.mixing_rates(docs, labelled, mixing.LANGUAGE_SHARES, most=1.0)
+    rates = mixing.mixing_rates(keyed.select(F.col("row_key").alias("doc_id"), "text"), labelled,
+                                mixing.LANGUAGE_SHARES, keep_all=True)
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 32)) / float(1 << 32)
-    return docs.join(rates.where(draw >= F.col("rate")).select("doc_id"), "doc_id",
-                     "left_anti").select(*docs.columns)
+    more = (rates.groupBy(F.col("doc_id").alias("row_key"))
+            .agg(F.max(F.floor(F.col("rate") + draw).cast("int")).alias("uses")))
+    uses = F.greatest(F.lit(1), "uses")
+    return (keyed.join(more, "row_key").withColumn("use", F.explode(F.sequence(F.lit(1), uses)))
+            .select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,13 +110,16 @@ def rates(posteriors: np.ndarray, steps: np.ndarray, most: float) -> np.ndarray:
 
 
 def fit_rates(docs: DataFrame, domains: list[str], shares: dict[str, float],
-              most: float = float("inf"), total: float | None = None) -> DataFrame:
+              most: float = float("inf"), total: float | None = None,
+              keep_all: bool = False) -> DataFrame:
     """Add ``rate`` to documents with n_tokens and posteriors.
 
     ``shares`` are the wanted shares of tokens by domain; they are scaled to sum
     to one, and a domain without one is to vanish. ``total`` is the wanted number
     of tokens: by default as many as there are or, with ``most`` = 1, as many as
-    there can be without using a document twice.
+    there can be without using a document twice. With ``keep_all``, no domain is
+    to lose tokens: the total follows from the domain furthest over its share, and
+    domains without a share keep what they have.
     """
     docs = settled(docs)
 
@@ -140,12 +143,16 @@ def fit_rates(docs: DataFrame, domains: list[str], shares: dict[str, float],
     there = domain_totals(steps)
     if there.sum() and wanted.sum():
         wanted /= wanted.sum()
-        if total is None:
-            total = there.sum() if most > 1 else (there[wanted > 0] / wanted[wanted > 0]).min()
+        shared = wanted > 0
+        if keep_all:
+            total = (there[shared] / wanted[shared]).max()
+        elif total is None:
+            total = there.sum() if most > 1 else (there[shared] / wanted[shared]).min()
+        target = np.where(shared | (not keep_all), wanted * total, there)
         now = there
-        while len(steps) < MOST_STEPS and np.abs(now - wanted * total).max() > TOLERANCE * there.sum():
+        while len(steps) < MOST_STEPS and np.abs(now - target).max() > TOLERANCE * there.sum():
             # Errors count in proportion to each domain's size, so that a step of one is stable.
-            step = (now - wanted * total) / np.maximum(there, 1e-9 * there.sum())
+            step = (now - target) / np.maximum(there, 1e-9 * there.sum())
             steps = np.vstack([steps, step])
             now = domain_totals(steps)
 
@@ -161,14 +168,14 @@ def fit_rates(docs: DataFrame, domains: list[str], shares: dict[str, float],
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
-                 most: float = float("inf")) -> DataFrame:
+                 most: float = float("inf"), keep_all: bool = False) -> DataFrame:
     """doc_id, n_tokens, domains (name to probability) and rate of each document.
 
     ``labelled`` has text and domain. Null texts count as empty; they hold no
     tokens, so that their rate changes nothing. Every row keeps its row.
     """
     model = fit_domains(labelled)
-    found = fit_rates(with_posteriors(docs, model), model.domains, shares, most)
+    found = fit_rates(with_posteriors(docs, model), model.domains, shares, most, keep_all=keep_all)
     names = F.array(*(F.lit(d) for d in model.domains))
     return found.select("doc_id", "n_tokens", F.map_from_arrays(names, "posteriors").alias("domains"), "rate")
 

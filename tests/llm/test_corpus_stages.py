@@ -22,3 +22,13 @@ def test_one_row_stays_of_repeated_rows_and_missing_ids(spark):
     table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
     found = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
     assert Counter(map(tuple, found)) == Counter([(1, a), (None, b), (3, c), (3, d)])
+
+
+def test_a_scarce_language_is_repeated_and_no_document_lost(spark):
+    sizes = {"en": 230, "de": 60, "fr": 60, "es": 10, "it": 20}
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(lang for lang, n in sizes.items() for _ in range(n))]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    found = corpus_pipeline.mix_languages(spark, table, "").collect()
+    assert {tuple(r) for r in found} == set(rows)
+    uses = Counter(r["lang"] for r in found)
+    assert uses["es"] > 30 and uses["it"] < 30 and uses["en"] < 250
