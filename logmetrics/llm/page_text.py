@@ -30,6 +30,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose text is never read.
 SILENT = frozenset("script style noscript template head title svg iframe object select textarea "
                    "button canvas audio video".split())
+# Elements that can stand in a head; any other start tag, or text, ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template "
+                       "title html head".split())
 # Blocks that are judged; the others go with the block they are in.
 JUDGED = ("p", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form",
           "ul", "ol", "dl", "table", "figure", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5",
@@ -93,7 +96,14 @@ class Page(HTMLParser):
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
 
+    def end_head(self) -> None:
+        """End a head that was left open, as its end tag may be left out."""
+        while self.open[-1][0] == "head":
+            self.end({"head"})
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag == "br":
             self.pieces.append((self.open[-1][1], False, " "))
         if tag in BREAKS:
@@ -142,6 +152,8 @@ class Page(HTMLParser):
         self.end({tag})
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if self.silent:
             return
         words = data.split()

@@ -61,3 +61,9 @@ def test_main_text(spark):
     found = page_text.main_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")).collect()
     text = "\n".join(["Fish & chips", " ".join(words.split()), "Second one."])
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in found} == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
+
+
+@pytest.mark.parametrize("start, texts", [("<body>", ["Text"]), ("", ["Text"]), ("Hello", ["Hello", "Text"])])
+def test_a_head_may_lack_its_end_tag(start, texts):
+    page = page_text.read_page(f"<html><head><meta charset=utf-8><title>no</title><style>p {{}}</style>{start}<p>Text</p>")
+    assert [data for _, _, data in page.pieces] == texts
