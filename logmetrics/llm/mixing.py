@@ -10,6 +10,7 @@ step is one sum over all documents; only the totals reach the driver.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,9 @@ from logmetrics.sources.tables import read_table
 # Labelled rows that the classifier is fitted on, at most.
 FIT_ROWS = 2_000
 BUCKETS = 1 << 12
-TOLERANCE = 1e-3
+# Largest error of a domain's tokens, as a part of its own target. For a domain that is to
+# vanish, it is a part of all tokens.
+TOLERANCE = 1e-4
 MOST_STEPS = 60
 # Shares of tokens by language that the mix is brought to.
 LANGUAGE_SHARES = {"en": 0.58, "de": 0.16, "fr": 0.16, "es": 0.10}
@@ -123,24 +126,30 @@ def fit_rates(docs: DataFrame, domains: list[str], shares: dict[str, float],
     """
     docs = settled(docs)
 
-    def domain_totals(steps: np.ndarray) -> np.ndarray:
+    size = len(domains)
+
+    def domain_totals(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each domain at these rates, and tokens that two domains share."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(len(domains))
+            sums = np.zeros((size + 1, size))
             for batch in batches:
                 if batch.num_rows:
                     p = batch.column("posteriors").flatten().to_numpy().reshape(batch.num_rows, -1)
-                    sums += (batch.column("n_tokens").to_numpy() * rates(p, steps, most)) @ p
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["k", "n"])
+                    used = batch.column("n_tokens").to_numpy() * rates(p, steps, most)
+                    sums[0] += used @ p
+                    if not len(steps):
+                        sums[1:] += (p * used[:, None]).T @ p
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["k", "n"])
 
         found = docs.select("n_tokens", "posteriors").mapInArrow(add, "k long, n double")
-        out = np.zeros(len(domains))
+        out = np.zeros((size + 1) * size)
         for k, n in found.groupBy("k").agg(F.sum("n")).collect():
             out[k] = n
-        return out
+        return out[:size], out[size:].reshape(size, size)
 
     wanted = np.array([max(0.0, shares.get(d, 0.0)) for d in domains], float)
     steps = np.zeros((0, len(domains)))
-    there = domain_totals(steps)
+    there, common = domain_totals(steps)
     if there.sum() and wanted.sum():
         wanted /= wanted.sum()
         shared = wanted > 0
@@ -150,11 +159,16 @@ def fit_rates(docs: DataFrame, domains: list[str], shares: dict[str, float],
             total = there.sum() if most > 1 else (there[shared] / wanted[shared]).min()
         target = np.where(shared | (not keep_all), wanted * total, there)
         now = there
-        while len(steps) < MOST_STEPS and np.abs(now - target).max() > TOLERANCE * there.sum():
-            # Errors count in proportion to each domain's size, so that a step of one is stable.
-            step = (now - target) / np.maximum(there, 1e-9 * there.sum())
-            steps = np.vstack([steps, step])
-            now = domain_totals(steps)
+        allowed = TOLERANCE * np.where(target > 0, target, there.sum())
+        # No bound on rates makes totals answer more strongly to a step than they do at
+        # first, so that a whole step is stable.
+        answer = np.linalg.pinv(common, rcond=1e-9, hermitian=True)
+        while len(steps) < MOST_STEPS and (np.abs(now - target) > allowed).any():
+            steps = np.vstack([steps, answer @ (now - target)])
+            now, _ = domain_totals(steps)
+        missed = {d: f"{n:.0f} of {t:.0f}" for d, n, t, e in zip(domains, now, target, allowed) if abs(n - t) > e}
+        if missed:
+            warnings.warn(f"rates miss the wanted tokens after {MOST_STEPS} steps: {missed}", stacklevel=2)
 
     def add_rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

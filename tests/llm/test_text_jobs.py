@@ -176,6 +176,21 @@ def test_rates_meet_the_target_shares(spark):
         assert len(found) == 401 and all(0 <= r["rate"] <= most for r in found)
 
 
+def test_a_domain_with_a_small_share_meets_it(spark):
+    rows = [(i, 100, [1.0, 0.0] if i % 2 else [0.3, 0.7]) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, n_tokens BIGINT, posteriors ARRAY<DOUBLE>")
+    found = mixing.fit_rates(table, ["a", "b"], {"a": 0.9995, "b": 0.0005}).collect()
+    small, whole = (sum(r["rate"] * r["n_tokens"] * p for r in found for p in r["posteriors"][k:]) for k in (1, 0))
+    assert small / whole == pytest.approx(0.0005, rel=0.001)
+
+
+def test_targets_that_cannot_be_met_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_STEPS", 3)
+    table = spark.createDataFrame([(1, 100, [0.5, 0.5])], "doc_id BIGINT, n_tokens BIGINT, posteriors ARRAY<DOUBLE>")
+    with pytest.warns(UserWarning, match="miss the wanted tokens"):
+        mixing.fit_rates(table, ["a", "b"], {"a": 0.9, "b": 0.1})
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT")
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
