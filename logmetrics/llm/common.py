@@ -33,12 +33,13 @@ def remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % divisor
 
 
-def hashed_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+def hashed_sample(df: DataFrame, rows: int, *keys: str, total: int | None = None) -> DataFrame:
     """About ``rows`` rows of ``df`` (all, if it has fewer), chosen by a hash of ``keys``.
 
     The choice is the same in every run and needs no sort of the whole table.
+    ``total`` is the number of rows to reckon with, if not that of ``df``.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     if total <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(1 << 32))

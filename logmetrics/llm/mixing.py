@@ -67,10 +67,12 @@ def fit_domains(labelled: DataFrame, rows: int = FIT_ROWS, rounds: int = 200) ->
     """Fit a classifier on about ``rows`` rows of ``labelled`` (text, domain).
 
     Rows are chosen by a hash of their text; those without a domain are left out.
+    Copies of a text count once, so that none can exceed the number of rows.
     """
     known = labelled.where("domain IS NOT NULL").select(
         F.coalesce("text", F.lit("")).alias("text"), "domain")
-    sample = hashed_sample(known, rows, "text").toPandas().sort_values(["text", "domain"])
+    different = known.select(F.xxhash64("text"), "domain").distinct().count()
+    sample = hashed_sample(known, rows, "text", total=different).distinct().toPandas().sort_values(["text", "domain"])
     domains = sorted(sample["domain"].unique()) or [""]
     texts = pa.array(sample["text"], pa.string())
     # Few texts at a time, as each has a number for every bucket.

@@ -191,6 +191,14 @@ def test_targets_that_cannot_be_met_are_reported(spark, monkeypatch):
         mixing.fit_rates(table, ["a", "b"], {"a": 0.9, "b": 0.1})
 
 
+def test_copies_count_once_in_the_labelled_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(mixing, "trigram_shares", lambda t, own=mixing.trigram_shares: seen.append(len(t)) or own(t))
+    rows = [(VOCABULARY[0], "a")] * 3000 + [(w, "b") for w in VOCABULARY[1:]]
+    mixing.fit_domains(spark.createDataFrame(rows, "text STRING, domain STRING"), rows=1000, rounds=1)
+    assert sum(seen) == len(set(VOCABULARY))
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT")
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
