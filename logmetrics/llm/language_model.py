@@ -1,21 +1,24 @@
 """Log probabilities of documents under a class-based n-gram model.
 
-Common words are put into classes by exchange clustering: each word in turn moves
-to the class that most raises the likelihood of the class bigrams. A word's
-probability is that of its class after the two classes before it, times that of
-the word in its class. All other words form one open class, which holds room for
-words never seen; as they say little about what follows, the history skips them
-and only notes that they were there.
-
-The counts cover every training document. Only the commonest words, a fixed
-number, are sent to every task. Rarer words are counted per document and meet
-their corpus counts in a join.
+Every word that is not very rare gets a class. The commonest words are put into
+classes by exchange clustering: each word in turn moves to the class that most
+raises the likelihood of the class bigrams. All words then move in rounds, each to
+the class whose neighbours are most like its own. A word's probability is that of
+its class after the two classes before it, times that of the word in its class.
+The rarest words form one open class, which holds room for words never seen; as
+they say little about what follows, the history skips them and only notes that
+they were there.
+
+Words, their classes and their neighbours are tables that grow with the corpus.
+Texts are split once and kept as numbers, in runs. Tasks are sent a fixed number of
+the commonest words; each run gets what it needs of the others by a join.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,14 @@ from logmetrics.llm.common import (coded, id_and_text, remainder, settled, split
 from logmetrics.sources.tables import read_table
 
 CLASSES = 48
-# Commonest words: clustered by exchange, put into the classes found, and sent to tasks.
-EXCHANGED_WORDS = 512
-CLASSED_WORDS = 8_192
+# A word needs so many uses to get a class.
+LEAST_USES = 3
+# Commonest words: those that the first classes are made of, and those sent to tasks.
+FIRST_WORDS = 512
 SENT_WORDS = 131_072
 EXCHANGE_ROUNDS = 8
+# Times that neighbours are counted, each time by the classes found before.
+NEIGHBOUR_COUNTS = 2
 # The end of a text counts as a token; no word holds a line feed.
 END = "\n"
 # Weight of the shorter history's estimate, in tokens.
@@ -53,33 +59,90 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def summed(docs: DataFrame, size: int, add: Callable[[pa.Array, np.ndarray], None]) -> np.ndarray:
-    """The sum of what ``add`` counts for each run of texts, into ``size`` numbers."""
+def encoded(docs: DataFrame, known: pa.Array) -> DataFrame:
+    """Texts in runs: their ids, sizes in tokens, tokens as numbers, and words not in ``known``.
+
+    A token is its place in ``known``; the next number is the end of a text, and
+    those after it are the run's other words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = shared.value
+        for batch in text_slices(batches):
+            offsets, words = split_words(batch.column("text"))
+            codes, different = coded(words)
+            places = pc.fill_null(pc.index_in(different, value_set=sent), -1).to_numpy().astype(np.int64)
+            far = np.flatnonzero(places < 0)
+            places[far] = len(sent) + 1 + np.arange(len(far))
+            tokens = np.insert(places[codes], offsets[1:], len(sent)).astype("<u4")
+            # The upper halves are mostly zero and take little room on their own.
+            halves = np.ascontiguousarray(tokens.view("<u2").reshape(-1, 2).T)
+            columns = [batch.column("doc_id"), pa.array(np.diff(offsets) + 1),
+                       different.take(pa.array(far)).cast(pa.string())]
+            ids, sizes, others = (pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns)
+            yield pa.RecordBatch.from_arrays(
+                [ids, sizes, pa.array([pa.compress(halves.tobytes(), "lz4", asbytes=True)], pa.binary()), others],
+                ["ids", "sizes", "tokens", "others"])
+
+    found = docs.mapInArrow(encode, "ids array<long>, sizes array<long>, tokens binary, others array<string>")
+    return settled(found.withColumn("run", F.monotonically_increasing_id()))
+
+
+def with_words(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add to each run what ``words`` (word, n, kind) has on its words that are not sent."""
+    found = (runs.select("run", F.posexplode("others").alias("at", "word")).join(words, "word")
+             .groupBy("run").agg(F.collect_list(F.struct("at", "n", "kind")).alias("found")))
+    return runs.join(found, "run", "left")
+
+
+@dataclass
+class Run:
+    """Texts as numbers, with the uses and the kind (class, open or end) of each number."""
+
+    ids: pa.Array
+    offsets: np.ndarray
+    tokens: np.ndarray
+    others: pa.Array
+    n: np.ndarray
+    kind: np.ndarray
+
+
+def read_runs(batches: Iterator[pa.RecordBatch], n: np.ndarray, kind: np.ndarray, classes: int) -> Iterator[Run]:
+    """The runs in ``batches``; ``n`` and ``kind`` are those of the words sent."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            ids, sizes, others = (batch.column(c)[row].values for c in ("ids", "sizes", "others"))
+            offsets = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
+            halves = np.frombuffer(pa.decompress(batch.column("tokens")[row].as_py(), int(offsets[-1]) * 4, "lz4",
+                                                 asbytes=True), "<u2").reshape(2, -1).astype(np.int64)
+            uses = np.concatenate([n, np.zeros(1 + len(others), np.int64)])
+            kinds = np.concatenate([kind, [classes + 1], np.full(len(others), classes)])
+            if "found" in batch.schema.names and batch.column("found")[row].is_valid:
+                at, m, k = batch.column("found")[row].values.flatten()
+                uses[len(n) + 1 + at.to_numpy()] = m.to_numpy()
+                kinds[len(n) + 1 + at.to_numpy()] = k.to_numpy()
+            yield Run(ids, offsets, halves[0] | halves[1] << 16, others, uses, kinds)
+
+
+def summed(runs: DataFrame, size: int, n: np.ndarray, kind: np.ndarray, classes: int,
+           places: Callable[[Run], np.ndarray]) -> np.ndarray:
+    """How often ``places`` gives each number under ``size``, over all runs."""
+    shared = runs.sparkSession.sparkContext.broadcast((n, kind))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in text_slices(batches):
-            add(batch.column("text"), total)
+        for run in read_runs(batches, *shared.value, classes):
+            total += np.bincount(places(run), minlength=size)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
-    found = docs.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    found = runs.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size)
     out[found["at"].to_numpy(np.int64)] = found["n"]
     return out
 
 
-def numbered(texts: pa.Array, known: pa.Array, other: int, end: int) -> tuple[np.ndarray, ...]:
-    """Each token's place in ``known``, or ``other``, with an ``end`` after each text.
-
-    Returns the offsets of the texts, the numbers, and the words as split.
-    """
-    offsets, words = split_words(texts)
-    codes, different = coded(words)
-    places = pc.fill_null(pc.index_in(different, value_set=known), other).to_numpy().astype(np.int64)
-    return (offsets + np.arange(len(offsets)), np.insert(places[codes], offsets[1:], end),
-            codes, different)
-
-
 def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = EXCHANGE_ROUNDS) -> np.ndarray:
     """A class for each word but the last two rows, which keep classes of their own.
 
@@ -143,23 +206,136 @@ def histories(tokens: np.ndarray, offsets: np.ndarray, classes: int) -> np.ndarr
     return (earlier * (classes + 1) + first) * 3 + gap
 
 
+def packed(row: np.ndarray, place: np.ndarray, counts: np.ndarray, rows: int) -> pa.Array:
+    """Counts at places under 128 as a list of short numbers for each row.
+
+    A number has the place, six bits of the count, and which six bits they are.
+    """
+    high = [np.flatnonzero(counts >> 6 * part & 63) for part in range(8)]
+    owner = np.concatenate([row[at] for at in high])
+    values = np.concatenate([place[at] | (counts[at] >> 6 * part & 63) << 7 | part << 13
+                             for part, at in enumerate(high)])
+    order = np.argsort(owner, kind="stable")
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(rows + 1)), pa.int32()),
+                                    pa.array(values[order].astype(np.uint16).view(np.int16)))
+
+
+def dense(entries: pa.Array, width: int) -> np.ndarray:
+    """A row of ``width`` counts for each list that ``packed`` made, or for several joined."""
+    values = entries.flatten().to_numpy().view(np.uint16).astype(np.int64)
+    owner = np.repeat(np.arange(len(entries)), pc.list_value_length(entries).to_numpy())
+    return np.bincount(owner * width + (values & 127), (values >> 7 & 63) << 6 * (values >> 13),
+                       len(entries) * width).reshape(-1, width)
+
+
+def neighbours(runs: DataFrame, words: pa.Array, n: np.ndarray, kind: np.ndarray, classes: int) -> DataFrame:
+    """How often each kind follows and precedes each word that is to have a class.
+
+    Returns word, its place among those sent (or -1), n, its kind so far, and
+    entries as ``dense`` reads them.
+    """
+    width = 2 * (classes + 2)
+    shared = runs.sparkSession.sparkContext.broadcast((words, n, kind))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, *known = shared.value
+        for run in read_runs(batches, *known, classes):
+            kinds = run.kind[run.tokens]
+            left = np.flatnonzero(run.tokens[:-1] != len(sent))
+            own = np.concatenate([run.tokens[left], run.tokens[left + 1]])
+            near = np.concatenate([kinds[left + 1], classes + 2 + kinds[left]])
+            used = run.n[own] >= LEAST_USES
+            pairs, times = np.unique(own[used] * width + near[used], return_counts=True)
+            found, owner = np.unique(pairs // width, return_inverse=True)
+            names = pa.concat_arrays([sent, pa.array([END]), run.others.cast(pa.string())])
+            yield pa.RecordBatch.from_arrays(
+                [names.take(pa.array(found)), pa.array(np.where(found < len(sent), found, -1)),
+                 pa.array(run.n[found]), pa.array(run.kind[found]),
+                 packed(owner, pairs % width, times, len(found))],
+                ["word", "place", "n", "kind", "entries"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = dense(batch.column("entries"), width).astype(np.int64)
+            row, at = np.nonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], packed(row, at, counts[row, at], len(counts))], batch.schema.names)
+
+    schema = "word string, place long, n long, kind long, entries array<short>"
+    found = runs.mapInArrow(count, schema).groupBy("word").agg(
+        F.max("place").alias("place"), F.max("n").alias("n"), F.max("kind").alias("kind"),
+        F.flatten(F.collect_list("entries")).alias("entries"))
+    return settled(found.mapInArrow(merge, schema))
+
+
+def exchanged(near: DataFrame, classes: int, rounds: int = EXCHANGE_ROUNDS) -> DataFrame:
+    """word, place, n and the new kind of each word in ``near``.
+
+    In each round all words move to the class under whose neighbours theirs are
+    likeliest. Then the classes' neighbours are added up anew, so that the
+    likelihood only grows. Words that have no class so far join in the first round.
+    """
+    width = 2 * (classes + 2)
+
+    def best(counts: np.ndarray, profile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        fit = counts @ profile.T
+        return fit.argmax(axis=1), fit.max(axis=1, initial=-np.inf)
+
+    def sums(profile: np.ndarray | None) -> tuple[np.ndarray, float]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, likelihood = np.zeros((classes + 1, width)), 0.0
+            for batch in batches:
+                counts, kind = dense(batch.column("entries"), width), batch.column("kind").to_numpy()
+                if profile is not None:
+                    kind, fit = best(counts, profile)
+                    likelihood += fit.sum()
+                total += np.eye(classes + 1)[kind].T @ counts
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size + 1)),
+                                              pa.array(np.append(total.ravel(), likelihood))], ["at", "n"])
+
+        out = np.zeros((classes + 1) * width + 1)
+        for at, n in near.select("kind", "entries").mapInArrow(add, "at long, n double").groupBy("at").agg(
+                F.sum("n")).collect():
+            out[at] = n
+        return out[:-1].reshape(-1, width)[:classes], float(out[-1])
+
+    def logs(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True))
+
+    profile, before = logs(sums(None)[0]), -np.inf
+    for _ in range(rounds):
+        counts, likelihood = sums(profile)
+        if likelihood - before <= 1e-4 * abs(likelihood):
+            break
+        profile, before = logs(counts), likelihood
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind, _ = best(dense(batch.column("entries"), width), profile)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(kind)], ["word", "place", "n", "kind"])
+
+    return settled(near.mapInArrow(choose, "word string, place long, n long, kind long"))
+
+
 @dataclass
 class ClassModel:
-    """What scoring needs of the corpus, of a fixed size.
+    """What tasks need of the corpus, of a fixed size, and the table of all words.
 
-    ``words`` are the commonest, the classed ones first; ``counts`` are theirs.
+    ``words`` are the commonest, ``n`` and ``kind`` are theirs; ``held`` are the
+    tokens of each class. ``table`` has word, n and kind.
     """
 
     words: pa.Array
-    counts: np.ndarray
-    class_of: np.ndarray
+    n: np.ndarray
+    kind: np.ndarray
     classes: int
     transitions: np.ndarray
-    emissions: np.ndarray
+    held: np.ndarray
     tokens: int
     different: int
     ends: int
     open_total: float
+    table: DataFrame | None
 
     @property
     def base_total(self) -> float:
@@ -195,110 +371,86 @@ def commonest(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(step >= least)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does as the JVM frees their plans."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def fit_classes(docs: DataFrame, counts: DataFrame, classes: int = CLASSES) -> ClassModel:
-    """Cluster the commonest words and count class n-grams over all of ``docs``."""
+    """Put words into classes and count class n-grams over all of ``docs``."""
     totals = counts.agg(F.sum("n"), F.count("n"), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
     tokens, different, ends = (int(x or 0) for x in totals)
     common = commonest(counts.where(F.col("word") != END), SENT_WORDS).toPandas()
     common = common.sort_values(["n", "word"], ascending=[False, True])
     words = pa.array(common["word"], pa.string())
     number = common["n"].to_numpy(np.int64)
-    few = words.slice(0, EXCHANGED_WORDS)
-    size = len(few) + 2
-
-    def pairs_in(texts: pa.Array, total: np.ndarray) -> None:
-        _, codes, _, _ = numbered(texts, few, len(few), len(few) + 1)
-        inside = codes[:-1] != len(few) + 1
-        total += np.bincount((codes[:-1] * size + codes[1:])[inside], minlength=size * size)
-
-    pairs = summed(docs, size * size, pairs_in).reshape(size, size)
-    classes = max(1, min(classes, len(few)))
-    class_of = exchange_classes(pairs, classes)
-    many = words.slice(0, CLASSED_WORDS)
+    runs = encoded(docs, words)
+    few, end = min(FIRST_WORDS, len(words)), len(words)
+    size = few + 2
+
+    def pairs_in(run: Run) -> np.ndarray:
+        codes = np.where(run.tokens < few, run.tokens, np.where(run.tokens == end, few + 1, few))
+        return (codes[:-1] * size + codes[1:])[codes[:-1] != few + 1]
+
+    classes = max(1, min(classes, few))
     kinds = classes + 2
-    lookup = np.append(class_of, [classes, classes + 1])
-
-    # The next words join the class whose neighbours are most like theirs.
-    def neighbours_in(texts: pa.Array, total: np.ndarray) -> None:
-        _, codes, _, _ = numbered(texts, many, len(many), len(many) + 1)
-        own = lookup[np.where(codes < len(few), codes, np.where(codes <= len(many), len(few), len(few) + 1))]
-        inside = codes[:-1] != len(many) + 1
-        total += np.bincount(np.concatenate([(codes[:-1] * 2 * kinds + own[1:])[inside],
-                                             (codes[1:] * 2 * kinds + kinds + own[:-1])[inside]]),
-                             minlength=len(total))
-
-    near = summed(docs, (len(many) + 2) * 2 * kinds, neighbours_in).reshape(-1, 2 * kinds)
-    profile = np.stack([near[:len(few)][class_of == c].sum(axis=0) for c in range(classes)]) + 0.5
-    profile = np.log(profile / profile.sum(axis=1, keepdims=True))
-    class_of = np.append(class_of, (near[len(few):len(many)] @ profile.T).argmax(axis=1))
-    lookup = np.append(class_of, [classes, classes + 1])
-
-    def steps_in(texts: pa.Array, total: np.ndarray) -> None:
-        offsets, codes, _, _ = numbered(texts, many, len(many), len(many) + 1)
-        own = lookup[codes]
-        total += np.bincount(histories(own, offsets, classes) * kinds + own, minlength=len(total))
-
-    steps = summed(docs, (classes + 1) ** 2 * 3 * kinds, steps_in)
-    held = np.bincount(class_of, number[:len(many)], classes)
-    open_tokens = tokens - ends - number[:len(many)].sum()
-    open_words = max(0, different - (ends > 0) - len(many))
-    return ClassModel(words, number, class_of, classes, smoothed_transitions(steps, classes),
-                      np.log10(number[:len(many)] / held[class_of]), tokens, different, ends,
-                      open_tokens + 0.5 * (open_words + 1))
-
-
-def score_documents(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
+    kind = np.full(len(words), classes)
+    pairs = summed(runs, size * size, number, kind, classes, pairs_in).reshape(size, size)
+    kind[:few] = exchange_classes(pairs, classes)
+    table = counts.where((F.col("n") >= LEAST_USES) & (F.col("word") != END)).withColumn(
+        "kind", F.lit(classes).cast("long"))
+    for _ in range(NEIGHBOUR_COUNTS):
+        table = exchanged(neighbours(with_words(runs, table), words, number, kind, classes), classes)
+        sent = table.where("place >= 0").select("place", "kind").toPandas()
+        kind = np.full(len(words), classes)
+        kind[sent["place"].to_numpy(np.int64)] = sent["kind"]
+        table = table.select("word", "n", "kind")
+        free_shuffles(docs.sparkSession)
+
+    def steps_in(run: Run) -> np.ndarray:
+        own = run.kind[run.tokens]
+        return histories(own, run.offsets, classes) * kinds + own
+
+    steps = summed(with_words(runs, table), (classes + 1) ** 2 * 3 * kinds, number, kind, classes, steps_in)
+    free_shuffles(docs.sparkSession)
+    held, classed = np.zeros(classes), 0
+    for k, n, m in table.groupBy("kind").agg(F.sum("n"), F.count("n")).collect():
+        held[k], classed = n, classed + m
+    open_words = max(0, different - (ends > 0) - classed)
+    rest = counts.where((F.col("n") < LEAST_USES) & (F.col("word") != END)).select(
+        "word", "n", F.lit(classes).cast("long").alias("kind"))
+    return ClassModel(words, number, kind, classes, smoothed_transitions(steps, classes), held, tokens, different,
+                      ends, tokens - ends - held.sum() + 0.5 * (open_words + 1), table.unionByName(rest))
+
+
+def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of each document.
 
     base_score is the log10 probability under smoothed word counts alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: ClassModel = shared.value
-        sent, classed = len(m.words), len(m.class_of)
-        lookup = np.concatenate([m.class_of, np.full(sent + 1 - classed, m.classes), [m.classes + 1]])
-        base = np.log10(np.concatenate([m.counts, [1, m.ends]]) + np.array([0.5] * sent + [0, 0.5]))
-        base -= np.log10(m.base_total)
-        own = np.concatenate([m.emissions, np.log10(m.counts[classed:] + 0.5) - np.log10(m.open_total),
-                              [-np.log10(m.open_total), 0]])
-        for batch in text_slices(batches):
-            n = batch.num_rows
-            offsets, codes, words, different = numbered(batch.column("text"), m.words, sent, sent + 1)
-            kinds = lookup[codes]
-            scores = m.transitions[histories(kinds, offsets, m.classes), kinds] + own[codes]
-            owner = np.repeat(np.arange(n), np.diff(offsets))
-            known = np.where(codes == sent + 1, m.ends > 0, codes < sent)
-            # Words that were not sent: one row for each of them in a document.
-            rare = np.flatnonzero(codes == sent)
-            pairs, times = np.unique(owner[rare] * max(1, len(different)) + words[rare - owner[rare]],
-                                     return_counts=True)
-            ids = batch.column("row")
-            far = pairs // max(1, len(different))
-            none = pa.nulls(len(pairs), pa.float64())
-            yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([ids, ids.take(pa.array(far))]),
-                pa.concat_arrays([batch.column("doc_id"), none.cast(pa.int64())]),
-                pa.concat_arrays([pc.binary_join_element_wise(" ", ids.cast(pa.string()), ""),
-                                  different.take(pa.array(pairs % max(1, len(different))))]),
-                pa.array(np.concatenate([np.zeros(n, np.int64), times])),
-                pa.concat_arrays([pa.array(np.diff(offsets)), none.cast(pa.int64())]),
-                pa.concat_arrays([pa.array(np.bincount(owner, known, n).astype(np.int64)),
-                                  none.cast(pa.int64())]),
-                pa.concat_arrays([pa.array(np.bincount(owner, base[codes], n)), none]),
-                pa.concat_arrays([pa.array(np.bincount(owner, scores, n)), none]),
-            ], ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base", "score"])
-
-    # A document's own row has a word that no text can hold, so that it spreads like the others.
-    rows = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
-    found = rows.mapInArrow(
-        score, "row long, doc_id long, word string, times long, n_tokens long, n_known long, "
-               "base double, score double").join(counts, "word", "left")
-    more = F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5))
-    return found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
-        (F.sum("base") + more).alias("base_score"), (F.sum("score") + more).alias("score")).drop("row")
+        held = np.append(m.held, [m.open_total, 1])
+        for run in read_runs(batches, m.n, m.kind, m.classes):
+            end = len(m.words)
+            run.n[end] = m.ends
+            base = np.log10(run.n + 0.5) - np.log10(m.base_total)
+            own = np.log10(run.n + np.where(run.kind < m.classes, 0, 0.5)) - np.log10(held[run.kind])
+            own[end] = 0
+            kinds = run.kind[run.tokens]
+            scores = m.transitions[histories(kinds, run.offsets, m.classes), kinds] + own[run.tokens]
+            first = run.offsets[:-1]
+            yield pa.RecordBatch.from_arrays(
+                [run.ids, pa.array(np.diff(run.offsets)),
+                 pa.array(np.add.reduceat((run.n > 0)[run.tokens].astype(np.int64), first)),
+                 pa.array(np.add.reduceat(base[run.tokens], first)), pa.array(np.add.reduceat(scores, first))],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return with_words(encoded(docs, model.words), model.table).mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -308,10 +460,10 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     text counts as empty, which still has its end to score. Every row keeps its
     row, repeated ones too; other columns are ignored.
     """
-    train = id_and_text(training).select("text")
-    counts = settled(word_counts(train))
+    train = id_and_text(training)
+    counts = settled(word_counts(train.select("text")))
     model = fit_classes(train, counts)
-    return score_documents(docs, counts, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return score_documents(id_and_text(docs), model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:

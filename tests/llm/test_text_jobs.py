@@ -113,6 +113,20 @@ def test_base_scores_and_gain_of_the_class_model(docs):
         assert found[i]["base_score"] == pytest.approx(base) and found[i]["score"] < 0
 
 
+def test_all_words_but_the_rarest_get_a_class(spark, monkeypatch):
+    words = [f"w{i}" for i in range(9000) for _ in range(8 if i < 700 else 3)] + ["once", "twice", "twice"]
+    random.Random(4).shuffle(words)
+    rows = [(i, " ".join(words[i::50])) for i in range(50)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    model = language_model.fit_classes(table, language_model.word_counts(table))
+    assert model.table.where(F.col("kind") < model.classes).count() == 9000
+    # Words that are not sent to tasks count like the others.
+    scores = {r["doc_id"]: r["score"] for r in language_model.language_scores(table, table).collect()}
+    monkeypatch.setattr(language_model, "SENT_WORDS", 1000)
+    for r in language_model.language_scores(table, table).collect():
+        assert r["score"] == pytest.approx(scores[r["doc_id"]])
+
+
 def test_pieces_fill_sequences_without_gaps(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     from tokenizers import Tokenizer
