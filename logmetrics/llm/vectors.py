@@ -29,6 +29,8 @@ SEGMENTS = (16, 4)
 CENTROIDS = 64
 FIT_ROWS = 20_000
 VISITED_SHARE = 0.5
+# Rows that a query visits at least, so that small tables are searched whole.
+LEAST_VISITED = 512
 
 
 def usable_vectors(vectors: DataFrame, id_col: str = "vec_id",
@@ -218,6 +220,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10,
         counts[a, b] = n
     parts = np.maximum(1, -(-counts.sum(axis=1) // VECTOR_BLOCK))
     total = int(counts.sum())
+    wanted = min(total, max(share * total, LEAST_VISITED))
 
     def visits(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in tables:
@@ -226,7 +229,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10,
                 near = [((c - x) ** 2).sum(axis=1) for c, x in (
                     (first, vector[:half]), (second, vector[half:]))]
                 cells: dict[int, list[int]] = {}
-                for a, b in closest_cells(*near, counts, share * total):
+                for a, b in closest_cells(*near, counts, wanted):
                     cells.setdefault(a, []).append(b)
                 rows += [(query_id, vector, a, p, b) for a, b in cells.items()
                          for p in range(parts[a])]

@@ -46,6 +46,16 @@ def test_index_recall(table):
     assert hits >= 0.9 * 300
 
 
+def test_small_tables_are_searched_whole(table):
+    x, usable = table
+    few = usable.where("vec_id < 16")
+    found = vectors.nearest_vectors(few, few).collect()
+    for q in range(16):
+        distance = ((x[:16].astype(float) - x[q]) ** 2).sum(axis=1)
+        best = [i for i in np.argsort(distance) if i != q][:10]
+        assert {r["vec_id"] for r in found if r["query_id"] == q} == set(best)
+
+
 def test_no_vectors(table):
     _, usable = table
     none = usable.limit(0)
