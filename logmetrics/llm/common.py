@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmetrics.session import checkpoint_root
+from logmetrics.session import checkpoint_root, job_folder
 
 # Text handled at once inside a task. A longer document is handled alone.
 SLICE_BYTES = 8 << 20
@@ -22,6 +22,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder: smaller than a checkpoint for arrays."""
+    path = f"{job_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two columns a text job reads; a null text counts as empty."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),

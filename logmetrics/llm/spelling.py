@@ -42,20 +42,22 @@ COUNTED_AT_ONCE = 200_000
 READ_AT_ONCE = 1 << 20
 
 
-def letter_runs(text: str, shortest: int = 1) -> Iterator[list[str]]:
-    """The maximal runs of letters of a text, part by part."""
+def letter_runs(text: str, shortest: int, most: int) -> Iterator[list[str]]:
+    """The maximal runs of letters of a text, in parts of about ``most`` letters."""
     run, gap, first = re.compile(f"[{LETTERS}]{{{shortest},}}"), re.compile(f"[^{LETTERS}]"), 0
     while first < len(text):
-        end = gap.search(text, first + READ_AT_ONCE)
+        end = gap.search(text, first + most)
         last = end.start() if end else len(text)
         yield run.findall(text, first, last)
         first = last
 
 
-def frequent_words(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWEST) -> DataFrame:
+def frequent_words(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWEST,
+                   most: int = READ_AT_ONCE) -> DataFrame:
     """word and n, its uses in all texts, of words with enough letters and uses.
 
     Words are runs of letters with A-Z in lower case. Null texts have none.
+    A task reads about ``most`` letters at once.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
@@ -63,9 +65,9 @@ def frequent_words(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWE
                 [pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.int64())], ["word", "n"])
 
         uses: Counter[str] = Counter()
-        for batch in text_slices(batches, most=READ_AT_ONCE):
+        for batch in text_slices(batches, most=most):
             for text in pc.ascii_lower(batch.column("text")).to_pylist():
-                for runs in letter_runs(text, shortest):
+                for runs in letter_runs(text, shortest, most):
                     uses.update(runs)
                     if len(uses) > COUNTED_AT_ONCE:
                         yield counted()

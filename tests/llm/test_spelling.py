@@ -56,12 +56,11 @@ def test_few_words(spark, rows):
     assert [tuple(r) for r in found] == [(w, None, w, sum(n for _, n in rows), 0, None) for w, _ in rows[:1]]
 
 
-def test_words_are_counted_over_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr("logmetrics.llm.spelling.READ_AT_ONCE", 50)
+def test_words_are_counted_over_whole_texts(spark):
     texts = [None, "", "12 ab", "Éclair ÉCLAIR naïve_naïve", "words Words WORDS " * 40, "x" * 500 + " words",
              "don't–stop" * 20]
     docs = spark.createDataFrame([(None if i == 4 else i, t, 7) for i, t in enumerate(texts)],
                                  "doc_id long, text string, n int")
     want = Counter(run for t in texts for run in re.findall("[A-Za-zÀ-ÿ]+", t or "")
                    for run in [re.sub("[A-Z]", lambda m: m[0].lower(), run)] if len(run) >= 5)
-    assert dict(frequent_words(docs, fewest=1).collect()) == want
+    assert dict(frequent_words(docs, fewest=1, most=50).collect()) == want
