@@ -105,12 +105,18 @@ def piece_level(path: str) -> Side:
     return Side(lambda text: model.encode(text, num_threads=1), pa.array(pieces, pa.binary()))
 
 
-def encoded(side: Side, texts: list[str]) -> tuple[np.ndarray, np.ndarray, bytes]:
+def joined(texts: pa.Array) -> np.ndarray:
+    """The bytes of a fresh array of texts in a row."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:offsets[len(texts)]]
+
+
+def encoded(side: Side, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all texts, their number in each text, and the bytes that they stand for."""
     found = [side.encode(text) if text else [] for text in texts]
     counts = np.array([len(ids) for ids in found], np.int64)
     ids = np.concatenate([np.zeros(0, np.int64), *(np.array(ids, np.int64) for ids in found)])
-    return ids, counts, b"".join(side.pieces.take(pa.array(ids)).to_pylist())
+    return ids, counts, joined(side.pieces.take(pa.array(ids)))
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -139,11 +145,11 @@ def aligned(texts: list[str], a: Side, b: Side) -> dict[str, np.ndarray | list]:
     total_b = np.bincount(doc_b, b.sizes[ids_b], n).astype(np.int64)
     want = [b" " + text.encode() if text else b"" for text in texts]
     sizes = np.array([len(text) for text in want], np.int64)
-    if not (np.array_equal(total_a, sizes) and np.array_equal(total_b, sizes)
-            and bytes_a == bytes_b == b"".join(want)):
+    whole = np.frombuffer(b"".join(want), np.uint8)
+    if not all(np.array_equal(x, y) for x, y in ((total_a, sizes), (total_b, sizes), (bytes_a, whole), (bytes_b, whole))):
         end_a, end_b = np.cumsum(total_a), np.cumsum(total_b)
-        same = np.array([bytes_a[ea - ta:ea] == text == bytes_b[eb - tb:eb] for text, ea, ta, eb, tb
-                         in zip(want, end_a, total_a, end_b, total_b)])
+        same = [bytes_a[ea - ta:ea].tobytes() == text == bytes_b[eb - tb:eb].tobytes() for text, ea, ta, eb, tb
+                in zip(want, end_a, total_a, end_b, total_b)]
         return aligned([text if ok else "" for text, ok in zip(texts, same)], a, b)
 
     end_a, end_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
@@ -178,7 +184,7 @@ def written_groups(a: Side, b: Side, ids_a: np.ndarray, ids_b: np.ndarray, group
     written = names.take(pa.array(chosen))
     offsets = np.frombuffer(written.buffers()[1], np.int32)[:len(written) + 1]
     ends = np.cumsum(n_a + n_b)
-    text = memoryview(written.buffers()[2] or b"")
+    text = joined(written)
     # The mark after a text's last group does not count.
     return [hashlib.sha256(text[offsets[end - n]:offsets[end] - 1]).hexdigest() if n else ""
             for end, n in zip(ends.tolist(), (n_a + n_b).tolist())]

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from logmetrics.llm.common import id_and_text, ranges, settled, text_slices
+from logmetrics.llm.common import id_and_text, mixed, ranges, settled, text_slices
 
 LETTERS = "A-Za-zÀ-ÿ"
 SHORTEST = 5
@@ -78,14 +78,6 @@ def frequent_words(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWE
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest))
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Numbers as unrelated 64-bit patterns."""
-    x = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def path_nodes(spelt: DataFrame) -> DataFrame:
     """The nodes on the second half of each word's path through the trie.
 
