@@ -14,6 +14,15 @@ from logmetrics.session import checkpoint_root, job_folder
 
 # Text handled at once inside a task. A longer document is handled alone.
 SLICE_BYTES = 8 << 20
+# Rows that Spark hands to Python at once, in bytes. Its own 64 MB are held several
+# times over: in the JVM, in the worker, and again as results.
+BATCH_BYTES = SLICE_BYTES
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with the session set to hand rows to Python in batches of ``BATCH_BYTES``."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -31,8 +40,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two columns a text job reads; a null text counts as empty."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return in_small_batches(docs).select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
 def remainder(id_col: str, divisor: int) -> Column:

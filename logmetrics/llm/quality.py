@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import (chosen_labels, coded, id_and_text, remainder, split_words,
+from logmetrics.llm.common import (chosen_labels, coded, id_and_text, in_small_batches, remainder, split_words,
                                    text_slices)
 from logmetrics.llm.trees import fit_trees, sigmoid
 from logmetrics.sources.tables import read_table
@@ -71,21 +71,25 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         np.bincount(owner, minlength=n) / some, most / some, longest, entropy])
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, the statistics of each text and, if ``docs`` has it, the column ``row``."""
-    carried = ["row"] if "row" in docs.columns else []
-    kinds = [f"row {docs.schema['row'].dataType.simpleString()}"] if carried else []
+def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` and the statistics of each text.
+
+    ``text`` may name a field of a struct, as in ``row.text``. Null texts count as empty.
+    """
+    column, *field = text.split(".")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=1 << 20):
-            found = text_statistics(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(batch.column(c) for c in carried),
-                 *(pa.array(np.ascontiguousarray(c)) for c in found.T)],
-                ["doc_id", *carried, *STATISTICS])
+        for batch in batches:
+            texts = batch.column(column)
+            texts = (texts.field(field[0]) if field else texts).fill_null("")
+            for part in text_slices([batch.append_column("read", texts)], "read", 1 << 20):
+                found = text_statistics(part.column("read"))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], *(pa.array(np.ascontiguousarray(c)) for c in found.T)],
+                    [*part.schema.names[:-1], *STATISTICS])
 
-    return docs.mapInArrow(
-        measure, ", ".join(["doc_id long", *kinds, *(f"{name} double" for name in STATISTICS)]))
+    carried = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
+    return docs.mapInArrow(measure, ", ".join([*carried, *(f"{name} double" for name in STATISTICS)]))
 
 
 @dataclass
@@ -138,7 +142,7 @@ def fit_rules(x: np.ndarray, y: np.ndarray, penalty: float = LASSO) -> Rules:
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Rules:
     """Fit rules on ``labels`` (doc_id, quality) of the documents."""
     chosen = F.broadcast(chosen_labels(labels, "quality", rows))
-    found = with_statistics(id_and_text(docs).join(chosen, "doc_id")).join(chosen, "doc_id")
+    found = with_statistics(id_and_text(docs).join(chosen, "doc_id")).drop("text")
     found = found.toPandas().sort_values("doc_id")
     return fit_rules(found[STATISTICS].to_numpy(float), found["y"].to_numpy(float))
 
@@ -154,9 +158,8 @@ def score_quality(docs: DataFrame, rules: Rules) -> DataFrame:
 
 def good_documents(docs: DataFrame, rules: Rules) -> DataFrame:
     """The rows of ``docs``, whole, whose text the rules predict to be good."""
-    rows = docs.select(F.lit(0).cast("long").alias("doc_id"),
-                       F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
-    return with_statistics(rows).where(rules.score() >= 0.5).select("row.*")
+    rows = in_small_batches(docs).select(F.struct("*").alias("row"))
+    return with_statistics(rows, "row.text").where(rules.score() >= 0.5).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
