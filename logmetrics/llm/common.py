@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from logmetrics.session import checkpoint_root, job_folder
 
 # Text handled at once inside a task. A longer document is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Rows that Spark hands to Python at once, in bytes. Its own 64 MB are held several
 # times over: in the JVM, in the worker, and again as results.
 BATCH_BYTES = SLICE_BYTES
@@ -74,9 +75,24 @@ def chosen_labels(labels: DataFrame, label: str, rows: int) -> DataFrame:
     return hashed_sample(known, rows, "doc_id")
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps a Python worker for later tasks. What it holds on to meanwhile
+    counts against the executor, next to the workers that are busy.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in runs of at most ``most`` text bytes, or one row."""
+    """The rows of ``batches`` in runs of at most ``most`` text bytes, or one row.
+
+    After the last one, the worker's free memory goes back to the system.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -87,6 +103,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(first, last - first)
             first = last
+    give_back_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:

@@ -39,7 +39,7 @@ GROUPS = 32
 # Ranks are counted within this many parts of each length, so that a length
 # that a large share of all pieces has is spread over many tasks.
 RANK_PARTS = 64
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -79,14 +79,15 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     column, *field = text.split(".")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        def read(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = batch.column(column)
-            texts = (texts.field(field[0]) if field else texts).fill_null("")
-            for part in text_slices([batch.append_column("read", texts)], "read", 1 << 20):
-                found = text_statistics(part.column("read"))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *(pa.array(np.ascontiguousarray(c)) for c in found.T)],
-                    [*part.schema.names[:-1], *STATISTICS])
+            return batch.append_column("read", (texts.field(field[0]) if field else texts).fill_null(""))
+
+        for part in text_slices(map(read, batches), "read", 1 << 20):
+            found = text_statistics(part.column("read"))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:-1], *(pa.array(np.ascontiguousarray(c)) for c in found.T)],
+                [*part.schema.names[:-1], *STATISTICS])
 
     carried = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
     return docs.mapInArrow(measure, ", ".join([*carried, *(f"{name} double" for name in STATISTICS)]))
