@@ -18,17 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CATALOG_JSON = "array<struct<key: string, dbinfo: array<struct<name: string, user: string, url: string>>>>"
+# By default, single quotes pass for double ones.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 DEFAULT_POOL_NAME = "default"
 
 
 def catalog_entries(updates: DataFrame) -> DataFrame:
     """One row per entry of every well-formed update, with its place in the payload."""
-    entries = F.from_json(F.col("payload"), CATALOG_JSON)
+    entries = F.from_json(F.col("payload"), CATALOG_JSON, STRICT_JSON)
     # Wrapped in an array, the payload must be its only value; from_json alone
     # accepts a bare object, text after the array, and keys that are not text.
     whole = ((F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1)
              & F.json_array_length("payload").isNotNull())
-    text_keys = F.forall(F.from_json(F.col("payload"), "array<struct<key: variant>>"),
+    text_keys = F.forall(F.from_json(F.col("payload"), "array<struct<key: variant>>", STRICT_JSON),
                          lambda e: F.schema_of_variant(e["key"]) == "STRING")
     well_formed = whole & text_keys & entries.isNotNull() & F.forall(
         entries, lambda e: e.isNotNull() & e["key"].isNotNull() & e["dbinfo"].isNotNull())

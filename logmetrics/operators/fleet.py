@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmetrics.operators.telemetry import SNAPSHOT_COLUMNS
@@ -19,6 +19,70 @@ def instance_availability(targets: DataFrame) -> DataFrame:
             .withColumn("availability", F.col("ok") / F.col("probes")))
 
 
+def instance_outages(targets: DataFrame) -> DataFrame:
+    """Outages per instance: runs of failed or timed-out probes, up to the next good one.
+
+    Probes are first joined into runs of one state within a UTC day, then these runs
+    over the days, so an instance that is probed very often is no single task's work.
+    ``ended_at`` is null while the instance is still down.
+    """
+    place, day = F.struct("collected_at", "probe_id"), F.to_date("collected_at")
+
+    def runs(rows: DataFrame, keys: list[Column | str]) -> DataFrame:
+        """Join neighbouring rows of the same state (first, down, probes)."""
+        in_order = Window.partitionBy(*keys).orderBy("first")
+        new = F.coalesce(F.lag("down").over(in_order) != F.col("down"), F.lit(True))
+        return (rows.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(in_order))
+                .groupBy(*keys, "run", "down").agg(F.min("first").alias("first"), F.sum("probes").alias("probes")))
+
+    probes = targets.select("ip", "instance", day.alias("day"), place.alias("first"),
+                            (F.col("scan_result") != 0).alias("down"), F.lit(1).alias("probes"))
+    joined = runs(runs(probes, ["ip", "instance", "day"]), ["ip", "instance"])
+    following = F.lead("first").over(Window.partitionBy("ip", "instance").orderBy("first"))
+    return (joined.withColumn("next", following).where("down")
+            .select(F.col("first.probe_id").alias("first_probe_id"), "ip", "instance",
+                    F.col("first.collected_at").alias("started_at"), F.col("next.collected_at").alias("ended_at"),
+                    F.col("probes").cast("bigint").alias("failed_probes")))
+
+
+def service_health_daily(targets: DataFrame, snapshots: DataFrame, alerts: DataFrame,
+                         exhausted: DataFrame) -> DataFrame:
+    """Availability, alerts, exhausted pools and highest heap use per service and UTC day.
+
+    ``alerts`` and ``exhausted`` have a row with ``probe_id`` for each alert. They are
+    counted per probe first, so that all of it adds up over single probes.
+    """
+    heap = (snapshots.where("heap_used IS NOT NULL AND heap_max > 0")
+            .select("probe_id", (F.col("heap_used") / F.col("heap_max")).alias("heap_ratio")))
+    counted = [rows.groupBy("probe_id").agg(F.count(F.lit(1)).alias(name))
+               for name, rows in (("alerts", alerts), ("exhausted", exhausted))]
+    probes = targets.select("probe_id", "team", "appname", "ip", "instance", "collected_at", "scan_result")
+    for rows in (heap, *counted):
+        probes = probes.join(rows, "probe_id", "left")
+    return probes.groupBy("team", "appname", F.to_date("collected_at").alias("day")).agg(
+        F.count_distinct("ip", "instance").alias("instances"), F.count(F.lit(1)).alias("probes"),
+        F.avg((F.col("scan_result") == 0).cast("double")).alias("availability"),
+        F.coalesce(F.sum("alerts"), F.lit(0)).alias("alerts"),
+        F.coalesce(F.sum("exhausted"), F.lit(0)).alias("exhausted_pools"), F.max("heap_ratio").alias("max_heap_ratio"))
+
+
+def database_connection_load(latest: DataFrame, c3p0: DataFrame, jdbc: DataFrame) -> DataFrame:
+    """Which services use each database, and how many connections they hold and may open.
+
+    ``latest`` has the newest snapshot of every instance; only its pools count. A
+    database is a pool's URL without parameters. Limits below 1 mean none.
+    """
+    pools = c3p0.select("probe_id", F.col("jdbc_url").alias("url"), F.col("num_busy_connections").alias("used"),
+                        F.col("max_pool_size").alias("most")).unionByName(
+        jdbc.select("probe_id", "url", F.col("num_active").alias("used"), F.col("max_active").alias("most")))
+    return (pools.join(latest.select("probe_id", "ip", "instance", "appname"), "probe_id")
+            .groupBy(F.substring_index("url", "?", 1).alias("database"))
+            .agg(F.sort_array(F.collect_set("appname")).alias("services"),
+                 F.count_distinct("ip", "instance").alias("instances"), F.count(F.lit(1)).alias("pools"),
+                 F.sum("used").cast("bigint").alias("connections_in_use"),
+                 F.sum(F.when(F.col("most") >= 1, F.col("most"))).cast("bigint").alias("connection_limit")))
+
+
 def heap_usage_hourly(snapshots: DataFrame) -> DataFrame:
     """Highest and mean heap ratio per instance and UTC hour."""
     ratio = F.col("heap_used") / F.col("heap_max")

@@ -16,6 +16,8 @@ from logmetrics.functions.numbers import whole_number
 
 TARGET_FIELDS = ["ip", "jmx", "http", "instance", "team", "appname"]
 TARGET_SCHEMA = ", ".join(f"{name} STRING" for name in TARGET_FIELDS)
+# By default, single quotes pass for double ones. Text that is no JSON goes to ``malformed``.
+STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 TIMEOUT_MS = 3000
 
 SERVER = "Catalina:type=Server"
@@ -58,9 +60,9 @@ def parse_targets(probes: DataFrame) -> DataFrame:
     (a required key absent or null); the reason is null for a valid target.
     JSON numbers are read as their digits.
     """
-    parsed = F.from_json(F.col("target"), TARGET_SCHEMA)
+    parsed = F.from_json(F.col("target"), TARGET_SCHEMA + ", malformed STRING", STRICT_JSON)
     # Wrapped in an array, the target must be its only value: no text may follow the object.
-    is_object = (F.json_object_keys(F.col("target")).isNotNull() & F.coalesce(
+    is_object = (parsed["malformed"].isNull() & F.json_object_keys(F.col("target")).isNotNull() & F.coalesce(
         F.json_array_length(F.concat(F.lit("["), "target", F.lit("]"))) == 1, F.lit(False)))
     any_missing = F.lit(False)
     for name in TARGET_FIELDS:

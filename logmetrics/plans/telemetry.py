@@ -131,10 +131,14 @@ def heap_usage_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return al.heap_usage_alerts(_snapshots(spark, folder)).drop("collected_at")
 
 
+def _exhausted_pools(spark, folder) -> DataFrame:
+    return al.pool_exhaustion_alerts(_ok(spark, folder), c3p0_pool_metrics(spark, folder),
+                                     jdbc_pool_metrics(spark, folder))
+
+
 def pool_exhaustion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for full connection pools, also appended to the alert queue as JSON messages."""
-    alerts = al.pool_exhaustion_alerts(_ok(spark, folder), c3p0_pool_metrics(spark, folder),
-                                       jdbc_pool_metrics(spark, folder))
+    alerts = _exhausted_pools(spark, folder)
     queue_files(job_folder(spark, "pool_alerts"))(al.alert_queue_messages(alerts), 0)
     return alerts
 
@@ -176,6 +180,23 @@ def instance_availability(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.instance_availability(_targets(spark, folder))
 
 
+def instance_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every instance's outages, from the first failed probe to the next good one."""
+    return fleet.instance_outages(_targets(spark, folder))
+
+
+def service_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily health of every service over all its instances."""
+    return fleet.service_health_daily(_targets(spark, folder), _snapshots(spark, folder), _alerts(spark, folder),
+                                      _exhausted_pools(spark, folder))
+
+
+def database_connection_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The services that use each database, and their connections, by the newest probes."""
+    return fleet.database_connection_load(fleet.latest_instance_state(_snapshots(spark, folder)),
+                                          c3p0_pool_metrics(spark, folder), jdbc_pool_metrics(spark, folder))
+
+
 def heap_usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.heap_usage_hourly(_snapshots(spark, folder))
 
@@ -436,3 +457,21 @@ SELECT tomcat_version, count(*) AS instances FROM latest GROUP BY 1""")
 UNNAMED_POOLS_SQL = ("WITH " + TELEMETRY_SQL + """
 SELECT ip, instance, jdbc_url, user, count(DISTINCT probe_id) AS probes, max(collected_at) AS last_seen
 FROM named WHERE name = 'default' GROUP BY 1, 2, 3, 4""")
+
+INSTANCE_OUTAGES_SQL = "WITH " + TELEMETRY_SQL + """
+, o AS (SELECT *, scan_result <> 0 AS down, row_number() OVER w AS place,
+               row_number() OVER (PARTITION BY ip, instance, scan_result <> 0 ORDER BY collected_at, probe_id) AS own
+        FROM valid WINDOW w AS (PARTITION BY ip, instance ORDER BY collected_at, probe_id)),
+runs AS (SELECT ip, instance, min(place) AS a, max(place) AS b, count(*) AS n FROM o WHERE down GROUP BY ip, instance, place - own)
+SELECT f.probe_id AS first_probe_id, ip, instance, f.collected_at AS started_at, e.collected_at AS ended_at, n AS failed_probes
+FROM runs JOIN o f USING (ip, instance) LEFT JOIN o e ON e.ip = runs.ip AND e.instance = runs.instance AND e.place = b + 1
+WHERE f.place = a"""
+
+DATABASE_CONNECTION_LOAD_SQL = "WITH " + TELEMETRY_SQL + """
+, latest AS (SELECT * FROM snap QUALIFY row_number() OVER (PARTITION BY ip, instance ORDER BY collected_at DESC, probe_id DESC) = 1),
+p AS (SELECT probe_id, jdbc_url AS url, num_busy_connections AS used, max_pool_size AS most FROM c3
+      UNION ALL SELECT probe_id, url, num_active, max_active FROM tjdbc)
+SELECT split_part(p.url, '?', 1) AS database, list_sort(list(DISTINCT appname)) AS services,
+       count(DISTINCT (ip, instance)) AS instances, count(*) AS pools, CAST(sum(used) AS BIGINT) AS connections_in_use,
+       CAST(sum(most) FILTER (WHERE most >= 1) AS BIGINT) AS connection_limit
+FROM p JOIN latest USING (probe_id) GROUP BY 1"""

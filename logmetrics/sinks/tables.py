@@ -1,7 +1,7 @@
 """Table sinks that stay correct when a batch is replayed or a task retried.
 
-- ``write_batch``: a stream batch goes to its own ``batch_id=<n>`` folder with
-  overwrite, so a replayed batch replaces its earlier attempt.
+- ``write_batch``: a stream's batch goes to a folder of its own with overwrite,
+  so a replayed batch replaces its earlier attempt and no other.
 - ``first_deliveries``: the rows of a batch that no earlier batch has had.
 - ``earlier_batches``: what a stream has written before the batch at hand.
 - ``upsert``: copy-on-write merge by key into a table cut into parts. Each merge
@@ -26,8 +26,23 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def batch_folder(spark: SparkSession, table: str, batch_id: int) -> str:
+    """Where the running stream keeps a batch in ``table``.
+
+    Spark numbers the batches of every new checkpoint from 0. So each stream has
+    a folder of its own, ``stream=<place>-<id>``, and a later stream leaves the
+    batches of earlier ones alone. Places count up, which keeps the order.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    fs, path = _fs(spark, table)
+    known = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    known = sorted(name for name in known if name.startswith("stream="))
+    own = next((name for name in known if name.endswith(f"-{stream}")), f"stream={len(known):05d}-{stream}")
+    return os.path.join(table, own, f"batch_id={batch_id}")
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(os.path.join(table, f"batch_id={batch_id}"))
+    df.write.mode("overwrite").format(fmt).save(batch_folder(df.sparkSession, table, batch_id))
 
 
 def read_batches(spark: SparkSession, table: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -39,48 +54,51 @@ def read_batches(spark: SparkSession, table: str, schema: str, fmt: str = "parqu
 
 
 def earlier_batches(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows of the batches before ``batch_id``, so that a replay ignores its earlier attempt.
+    """Rows of all batches but ``batch_id`` and later ones of the running stream.
 
-    ``schema`` names all columns, ``batch_id`` included.
+    So a replay ignores its earlier attempt. ``schema`` names all columns,
+    ``stream`` and ``batch_id`` included.
     """
     fs, path = _fs(spark, table)
     if not fs.exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).where(F.col("batch_id") < batch_id)
+    own = os.path.basename(os.path.dirname(batch_folder(spark, table, batch_id))).removeprefix("stream=")
+    return spark.read.schema(schema).parquet(table).where(
+        (F.col("stream") != own) | (F.col("batch_id") < batch_id))
 
 
 def first_deliveries(batch: DataFrame, seen: str, batch_id: int, key: dict[str, str], number: str,
                      width: int = 100_000) -> DataFrame:
     """The rows of ``batch`` that no other batch has had, one for each ``key`` (name: type).
 
-    Keys are recorded in the table ``seen``, in ranges of ``width`` of the
-    column ``number``. A batch only reads the ranges it touches, so late rows
-    are recognised however late they come, and old ranges cost nothing. A
+    The result is cached; the caller releases it. Keys are recorded in the table
+    ``seen``, by ranges of ``width`` of the column ``number``. A batch only lists
+    and reads the ranges it touches, so late rows are recognised however late they
+    come, and the time this takes does not grow with the number of batches. A
     replayed batch ignores what its earlier attempt recorded.
     """
     spark = batch.sparkSession
-    rows = (batch.dropDuplicates(list(key))
-            .withColumn("key_range", F.floor(F.col(number) / width).cast("bigint")).persist())
-    fs, path = _fs(spark, seen)
-    fresh = rows
-    if fs.exists(path):
-        touched = [r[0] for r in rows.select("key_range").distinct().collect()]
-        schema = ", ".join([*(f"{name} {kind}" for name, kind in key.items()),
-                            "batch_id BIGINT", "key_range BIGINT"])
-        known = spark.read.schema(schema).parquet(seen).where(
-            F.col("key_range").isin(touched) & (F.col("batch_id") != batch_id))
-        fresh = rows.join(known.select(*key), list(key), "left_anti")
+    place = F.floor(F.col(number) / width).cast("bigint")
+    own = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+    fs, _ = _fs(spark, seen)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = [os.path.join(seen, f"key_range={r[0]}") for r in batch.select(place).distinct().collect()]
+    folders = [folder for folder in folders if fs.exists(hadoop_path(folder))]
+    fresh = batch.dropDuplicates(list(key))
+    if folders:
+        kinds = ", ".join([*(f"{name} {kind}" for name, kind in key.items()), "key_range BIGINT", "delivery STRING"])
+        known = spark.read.schema(kinds).option("basePath", seen).parquet(*folders).where(F.col("delivery") != own)
+        fresh = fresh.join(known.select(*key), list(key), "left_anti")
     fresh = fresh.persist()
-    (fresh.select(*key, "key_range").write.mode("overwrite").partitionBy("key_range")
-     .parquet(os.path.join(seen, f"batch_id={batch_id}")))
-    rows.unpersist()
-    return fresh.drop("key_range")
+    (fresh.select(*key, place.alias("key_range"), F.lit(own).alias("delivery")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("key_range", "delivery").parquet(seen))
+    return fresh
 
 
-def latest_rows(df: DataFrame, key: list[str], order: str = "batch_id") -> DataFrame:
-    """Per key, the row of the greatest ``order`` (merge on read)."""
+def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the row of the last batch (merge on read)."""
     others = [c for c in df.columns if c not in key]
-    newest = F.max_by(F.struct(*others), F.col(order))
+    newest = F.max_by(F.struct(*others), F.struct("stream", "batch_id"))
     return df.groupBy(*key).agg(newest.alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 

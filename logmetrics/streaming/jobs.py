@@ -21,7 +21,6 @@ which readers add up.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +38,7 @@ from logmetrics.operators.transforms import explode_words
 from logmetrics.sinks.tables import (earlier_batches, first_deliveries, latest_rows, read_batches,
                                      write_batch)
 from logmetrics.sinks.transports import Transport
+from logmetrics.sources.tables import MESSAGE_COLUMNS
 
 PRODUCTION_TRIGGERS = {"access_clean": {"processingTime": "30 seconds"},
                        "status_counts": {"processingTime": "60 seconds"},
@@ -50,7 +50,7 @@ def _start(stream: DataFrame, each, checkpoint: str, trigger: dict, key: dict[st
            number: str) -> StreamingQuery:
     """Run ``each`` on the rows of every batch that were not delivered before."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, f"{checkpoint}-seen", batch_id, key, number).persist()
+        fresh = first_deliveries(batch, f"{checkpoint}-seen", batch_id, key, number)
         each(fresh, batch_id)
         fresh.unpersist()
     return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -86,6 +86,33 @@ def access_clean_stream(messages: DataFrame, clean_table: str, quarantine_table:
                   trigger or PRODUCTION_TRIGGERS["access_clean"])
 
 
+def queue_archive_stream(messages: DataFrame, table: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Archive every message once, as it came, so that logs can be cleaned anew later.
+
+    How many messages a batch may take is the source's limit (see ``kafka_messages``).
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*MESSAGE_COLUMNS), table, batch_id)
+    return _on_messages(messages, each, checkpoint, trigger or PRODUCTION_TRIGGERS["access_clean"])
+
+
+def log_folder_stream(lines: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Clean the lines of text files that web hosts drop (see ``host_lines``).
+
+    Accepted lines are written with their host, rejected ones go to quarantine.
+    Equal lines stay separate. The checkpoint remembers which files were read.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        parsed = al.positional_fields(batch).persist()
+        write_batch(parsed.where("accepted").select("host", *al.POSITIONAL_COLUMNS), clean_table, batch_id)
+        write_batch(parsed.where("NOT accepted").select("host", "line"), quarantine_table, batch_id)
+        parsed.unpersist()
+    return (lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or PRODUCTION_TRIGGERS["access_clean"])).start())
+
+
 def status_count_stream(messages: DataFrame, sink: Transport, checkpoint: str,
                         window: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Per arrival window, HTTP status counts of positionally clean lines."""
@@ -140,7 +167,7 @@ def status_minute_stream(messages: DataFrame, table: str, checkpoint: str,
 
 SESSION_COLUMNS = ["ip", "session_start", "session_end", "requests"]
 SESSION_SCHEMA = ("ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, "
-                  "batch_id BIGINT")
+                  "stream STRING, batch_id BIGINT")
 
 
 def latest_sessions(rows: DataFrame) -> DataFrame:
@@ -163,16 +190,17 @@ def client_session_stream(messages: DataFrame, table: str, checkpoint: str, gap_
     table by a row without requests. Sessions only grow, so the time range finds
     the newest row of a session whenever it finds an older one.
     """
-    gap = timedelta(minutes=gap_minutes)
+    gap = gap_minutes * 60_000_000
 
     def each(batch: DataFrame, batch_id: int) -> None:
         lines = al.clean_positional(message_lines(batch), with_offset=True)
         new = client_sessions(lines, gap_minutes).persist()
-        first, last = new.agg(F.min("session_start"), F.max("session_end")).first()
+        # In microseconds, as Python has no dates before year 1 or after 9999.
+        first, last = new.agg(F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end"))).first()
         stored = earlier_batches(batch.sparkSession, table, SESSION_SCHEMA, batch_id)
         if first is not None:
-            stored = stored.where((F.col("session_end") >= F.lit(first - gap))
-                                  & (F.col("session_start") <= F.lit(last + gap)))
+            stored = stored.where((F.col("session_end") >= F.timestamp_micros(F.lit(first - gap)))
+                                  & (F.col("session_start") <= F.timestamp_micros(F.lit(last + gap))))
         near = latest_sessions(stored.join(new.select("ip").distinct(), "ip", "left_semi")).persist()
         joined = joined_sessions(near.unionByName(new), gap_minutes).persist()
         gone = near.join(joined, ["ip", "session_start"], "left_anti")
@@ -184,31 +212,34 @@ def client_session_stream(messages: DataFrame, table: str, checkpoint: str, gap_
 
 
 class CatalogCache:
-    """The catalog versions, reloaded every batch; a failed reload keeps the last.
+    """The catalog versions, reloaded when there is a newer update.
 
-    ``load`` returns the ``catalog_updates`` rows. Every good catalog is written
-    to a folder of its own under ``folder`` and read from there, so it does not
-    depend on its source any more. The first load must succeed.
+    ``load`` returns the ``catalog_updates`` rows. Each batch looks for the newest
+    ``update_id`` only. A catalog that has changed is parsed, written to a folder of
+    its own under ``folder`` and read from there, so it does not depend on its
+    source any more. A failed reload keeps the last one; the first must succeed.
     """
 
     def __init__(self, load: Callable[[], DataFrame], folder: str):
         self._load = load
         self._folder = folder
         self._loads = 0
+        self._newest: int | None = None
         self._versions: DataFrame | None = None
         self.refresh()
 
     def refresh(self) -> DataFrame:
-        path = f"{self._folder}/load={self._loads}"
-        self._loads += 1
         try:
-            versions = cat.catalog_versions(cat.catalog_entries(self._load()))
-            versions.write.mode("overwrite").parquet(path)
+            updates = self._load()
+            newest = updates.agg(F.max("update_id")).first()[0]
+            if self._versions is None or newest != self._newest:
+                path = f"{self._folder}/load={self._loads}"
+                self._loads += 1
+                cat.catalog_versions(cat.catalog_entries(updates)).write.mode("overwrite").parquet(path)
+                self._versions, self._newest = updates.sparkSession.read.parquet(path), newest
         except Exception:
             if self._versions is None:
                 raise
-            return self._versions
-        self._versions = versions.sparkSession.read.parquet(path)
         return self._versions
 
 

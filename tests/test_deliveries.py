@@ -13,7 +13,7 @@ from logmetrics.operators import alerts, catalog, fleet, telemetry
 from logmetrics.plans import access
 from logmetrics.plans import telemetry as telemetry_jobs
 from logmetrics.plans.streams import AVAILABLE_NOW, read_clean_table, run_access_clean, run_to_end
-from logmetrics.sinks.tables import read_batches, upsert
+from logmetrics.sinks.tables import first_deliveries, read_batches, upsert
 from logmetrics.sources.streams import parquet_stream, text_scan
 from logmetrics.sources.tables import (MESSAGE_SCHEMA, PROBE_DELIVERY_SCHEMA, PROBE_SCHEMA,
                                        READING_SCHEMA, CATALOG_SCHEMA, probes_with_readings)
@@ -53,6 +53,59 @@ def test_late_and_repeated_messages_count_once(spark, tmp_path):
     assert read_batches(spark, table, "n BIGINT").agg(F.sum("n")).first()[0] == 5
 
 
+def cached(spark) -> int:
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
+def test_batches_leave_nothing_cached(spark, tmp_path):
+    source, before = str(tmp_path / "source"), cached(spark)
+    files(spark, source, MESSAGE_SCHEMA, [[message(i, NOON), message(i + 1, NOON)] for i in range(1, 6)])
+    stream = parquet_stream(spark, source, MESSAGE_SCHEMA, max_files_per_trigger=1)
+    run_to_end(run_access_clean(spark, stream, str(tmp_path / "clean")))
+    run_to_end(jobs.client_session_stream(stream, str(tmp_path / "s"), str(tmp_path / "c"), trigger=AVAILABLE_NOW))
+    assert cached(spark) == before
+
+
+def test_later_stream_keeps_earlier_batches(spark, tmp_path):
+    table = str(tmp_path / "archive")
+    for offset in (1, 2):
+        files(spark, str(tmp_path / "source"), MESSAGE_SCHEMA, [[message(offset, NOON)]])
+        stream = parquet_stream(spark, str(tmp_path / "source"), MESSAGE_SCHEMA)
+        run_to_end(jobs.queue_archive_stream(stream, table, str(tmp_path / f"c{offset}"), trigger=AVAILABLE_NOW))
+    found = read_batches(spark, table, MESSAGE_SCHEMA)
+    assert sorted(r["kafka_offset"] for r in found.collect()) == [1, 1, 2]
+    assert found.select("stream").distinct().count() == 2
+
+
+def test_batch_reads_only_the_ranges_of_its_deliveries(spark, tmp_path):
+    seen, key = str(tmp_path / "seen"), {"n": "BIGINT"}
+    for batch_id, low in enumerate((0, 1000, 2000)):
+        first_deliveries(spark.range(low, low + 5).toDF("n"), seen, batch_id, key, "n", width=100).unpersist()
+    for other in (0, 20):  # made up: reading these ranges would fail
+        (tmp_path / "seen" / f"key_range={other}" / "broken.parquet").write_text("not a table")
+    again = first_deliveries(spark.range(1003, 1008).toDF("n"), seen, 3, key, "n", width=100)
+    assert sorted(r[0] for r in again.collect()) == [1005, 1006, 1007]
+    replayed = first_deliveries(spark.range(1003, 1008).toDF("n"), seen, 3, key, "n", width=100)
+    assert replayed.count() == 3
+    for rows in (again, replayed):
+        rows.unpersist()
+
+
+def test_catalog_is_read_again_only_when_it_has_changed(spark, tmp_path):
+    def payload(name: str) -> str:
+        return json.dumps([{"key": "a", "dbinfo": [{"name": name, "user": "u", "url": "x"}]}])
+
+    updates = [(1, NOON, payload("old"))]
+    catalog_cache = jobs.CatalogCache(lambda: spark.createDataFrame(updates, CATALOG_SCHEMA), str(tmp_path / "catalog"))
+    for _ in range(3):
+        catalog_cache.refresh()
+    assert len(list((tmp_path / "catalog").iterdir())) == 1
+    updates.append((2, NOON, payload("new")))
+    versions = catalog_cache.refresh().first()["versions"]
+    assert [v["dbinfo"][0]["name"] for v in versions] == ["old", "new"]
+    assert len(list((tmp_path / "catalog").iterdir())) == 2
+
+
 def test_redelivered_probes_and_broken_catalog(spark, tmp_path):
     target = json.dumps({"ip": "10.0.0.1", "jmx": "1", "http": "8080", "instance": "a", "team": "t",
                          "appname": "shop"})
@@ -85,13 +138,16 @@ def test_redelivered_probes_and_broken_catalog(spark, tmp_path):
 
 def test_json_must_be_one_value_of_the_right_kind(spark):
     good = '[{"key": "a", "dbinfo": []}]'
-    payloads = [good, good + " junk", '{"key": "b", "dbinfo": []}', '[{"key": 7, "dbinfo": []}]', "", None]
+    payloads = [good, good + " junk", good.replace('"', "'"), good.replace("a", "\t"), '{"key": "b", "dbinfo": []}', '[{"key": 7, "dbinfo": []}]', "", None]
     updates = spark.createDataFrame([(i, NOON, p) for i, p in enumerate(payloads)], CATALOG_SCHEMA)
     assert [r["update_id"] for r in catalog.catalog_entries(updates).collect()] == [0]
     target = '{"ip": "1", "jmx": 1, "http": 2, "instance": "i", "team": "t", "appname": "a"}'
-    probes = spark.createDataFrame([(1, target, NOON, 1, None), (2, target + " x", NOON, 1, None)], PROBE_SCHEMA)
+    targets = [target, target + " x", target.replace('"', "'"), target.replace('"t"', '"\t"'), target.replace('"t"', "null"),
+               "[" + target + "]", target.replace("}", ', "more": {"ip": [1]}}')]
+    probes = spark.createDataFrame([(i + 1, t, NOON, 1, None) for i, t in enumerate(targets)], PROBE_SCHEMA)
     reasons = {r["probe_id"]: r["reason"] for r in telemetry.parse_targets(probes).collect()}
-    assert reasons == {1: None, 2: "malformed_json"}
+    assert reasons == {1: None, 2: "malformed_json", 3: "malformed_json", 4: "malformed_json", 5: "missing_key",
+                       6: "malformed_json", 7: None}
 
 
 def test_extreme_values_do_not_stop_a_query(spark):
@@ -152,6 +208,16 @@ def test_late_lines_extend_and_join_sessions(spark, tmp_path):
     assert found == [(at[0], at[1], 4), (at[2], at[2], 1)]
 
 
+def test_sessions_of_the_first_and_last_year(spark, tmp_path):
+    source, table = str(tmp_path / "source"), str(tmp_path / "sessions")
+    lines = [message(1, NOON)[-1].replace("03/Mar/2025", day) for day in ("01/Jan/0001", "31/Dec/9999", "03/Mar/2025")]
+    files(spark, source, MESSAGE_SCHEMA, [[("nginx-access", 0, i, "web1", NOON, line)] for i, line in enumerate(lines)])
+    stream = parquet_stream(spark, source, MESSAGE_SCHEMA, max_files_per_trigger=1)
+    run_to_end(jobs.client_session_stream(stream, table, str(tmp_path / "c"), trigger=AVAILABLE_NOW))
+    found = jobs.read_sessions(spark, table).select(F.year("session_start"), "requests").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2025, 1), (9999, 1)]
+
+
 def test_instance_states_merge_in_any_order(spark, tmp_path):
     probes = spark.createDataFrame(
         [(i, f"10.0.0.{i % 3}", "a", NOON + timedelta(minutes=i)) for i in range(9)],
