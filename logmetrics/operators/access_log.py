@@ -112,9 +112,10 @@ def regex_fields(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     staged = (lines
-              .withColumn("_m", F.coalesce(line.rlike(ACCESS_LINE_PATTERN), F.lit(False)))
-              .withColumn("_head", F.split(F.when(F.col("_m"), F.regexp_replace(
-                  line, ACCESS_LINE_PATTERN, '$1 $3 $4 $5 $6"$2 $7')), " ", 5))
+              .withColumn("_packed", F.regexp_replace(line, ACCESS_LINE_PATTERN, '$1 $3 $4 $5 $6"$2 $7'))
+              # A line that matches has a bracket before its third number, so packing changes it.
+              .withColumn("_m", F.coalesce(F.col("_packed") != line, F.lit(False)))
+              .withColumn("_head", F.split(F.when(F.col("_m"), F.col("_packed")), " ", 5))
               .withColumn("_rest", F.get(F.col("_head"), 4))
               .withColumn("referer", F.substring_index(F.col("_rest"), '"', 1))
               .withColumn("_after", F.substring(F.col("_rest"), F.length(F.col("referer")) + 2, 1 << 30))
@@ -131,7 +132,7 @@ def regex_fields(lines: DataFrame) -> DataFrame:
             .withColumn("body_bytes", F.get(head, 3).try_cast("bigint"))
             .withColumn("upstream_time", upstream)
             .withColumn("reason", reason)
-            .drop("_m", "_head", "_rest", "_after"))
+            .drop("_packed", "_m", "_head", "_rest", "_after"))
 
 
 def clean_regex(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

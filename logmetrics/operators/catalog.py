@@ -46,6 +46,12 @@ def catalog_versions(entries: DataFrame) -> DataFrame:
     return entries.groupBy("key").agg(F.sort_array(F.collect_list(version)).alias("versions"))
 
 
+def latest_versions(entries: DataFrame) -> DataFrame:
+    """``catalog_versions`` with each key's last list only, for lookups that need no history."""
+    version = F.struct("update_id", "entry_pos", "loaded_at", "dbinfo")
+    return entries.groupBy("key").agg(F.array(F.max_by(version, F.struct("update_id", "entry_pos"))).alias("versions"))
+
+
 def catalog_state(entries: DataFrame) -> DataFrame:
     """The final catalog: one row per entry of each key's latest list."""
     latest = entries.groupBy("key").agg(
@@ -55,7 +61,7 @@ def catalog_state(entries: DataFrame) -> DataFrame:
                     F.col("e.user").alias("user"), F.col("e.url").alias("url")))
 
 
-def _list_in_force(versions: Column, at: Column | None) -> Column:
+def list_in_force(versions: Column, at: Column | None) -> Column:
     chosen = versions if at is None else F.filter(versions, lambda v: v["loaded_at"] <= at)
     return F.try_element_at(chosen, F.lit(-1))["dbinfo"]
 
@@ -67,10 +73,18 @@ def name_pools(pools: DataFrame, versions: DataFrame, at: str | None = None) ->
     force (at time column ``at``, or the latest) whose user and URL equal the
     pool's exactly; otherwise ``default``.
     """
+    listed = list_in_force(F.col("versions"), F.col(at) if at else None)
+    return (with_versions(pools, versions)
+            .withColumn("name", pool_name(listed, F.col("user"), F.col("jdbc_url"))).drop("versions"))
+
+
+def with_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the catalog versions of each row's ``key``; null if it has none."""
     dim = versions.select(F.col("key").alias("_key"), "versions")
-    joined = pools.join(dim, pools["key"] == dim["_key"], "left")
-    listed = _list_in_force(F.col("versions"), F.col(at) if at else None)
-    match = F.get(F.filter(listed, lambda e: (e["user"] == F.col("user"))
-                           & (e["url"] == F.col("jdbc_url"))), 0)
-    return (joined.withColumn("name", F.coalesce(match["name"], F.lit(DEFAULT_POOL_NAME)))
-            .drop("_key", "versions"))
+    return rows.join(dim, rows["key"] == dim["_key"], "left").drop("_key")
+
+
+def pool_name(listed: Column, user: Column, url: Column) -> Column:
+    """The name of the first entry with this user and URL, or the default."""
+    match = F.get(F.filter(listed, lambda e: (e["user"] == user) & (e["url"] == url)), 0)
+    return F.coalesce(match["name"], F.lit(DEFAULT_POOL_NAME))

@@ -41,6 +41,8 @@ C3P0_ATTRIBUTES = {"min_pool_size": "minPoolSize", "max_pool_size": "maxPoolSize
                    "num_busy_connections": "numBusyConnections",
                    "num_idle_connections": "numIdleConnections"}
 C3P0_TEXTS = {"jdbc_url": "jdbcUrl", "user": "user"}
+POOL_ATTRIBUTES = [name for group in (TOMCAT_POOL_ATTRIBUTES, TOMCAT_POOL_TEXTS, C3P0_ATTRIBUTES, C3P0_TEXTS)
+                   for name in group.values()]
 
 SNAPSHOT_COLUMNS = ["probe_id", "ip", "instance", "team", "appname", "collected_at",
                     "tomcat_version", "heap_used", "heap_max", "nonheap_used", "nonheap_max",
@@ -123,18 +125,25 @@ def _is_snapshot_object(name: Column) -> Column:
             | name.startswith(THREAD_POOL_PREFIX))
 
 
-def telemetry_snapshot(ok_targets: DataFrame, readings: DataFrame) -> DataFrame:
+def telemetry_snapshot(ok_targets: DataFrame, readings: DataFrame, with_pools: bool = False) -> DataFrame:
     """One typed snapshot per successful probe.
 
+    With ``with_pools``, the column ``pools`` lists the probe's connection pools, each with
+    its object name and readings, so that one pass over the readings serves all points.
+
     Readings of the server, memory, threading, session-manager and thread-pool
     objects are pivoted per object, joined to the successful probes, and
     folded per probe: the HTTP thread pool is the first pool (by object name)
     whose port equals the target's HTTP port, and the session manager the
     first with active sessions other than ``0``, else the last one.
     """
-    objects = object_readings(readings.where(_is_snapshot_object(F.col("object_name"))),
-                              SNAPSHOT_ATTRIBUTES)
     on = F.col("object_name")
+    wanted, attributes, pools = _is_snapshot_object(on), SNAPSHOT_ATTRIBUTES, []
+    if with_pools:
+        is_connection_pool = on.startswith(C3P0_PREFIX) | is_local_jdbc_pool(on)
+        wanted, attributes = wanted | is_connection_pool, attributes + POOL_ATTRIBUTES
+        pools = [F.collect_list(F.when(is_connection_pool, F.struct("object_name", *POOL_ATTRIBUTES))).alias("pools")]
+    objects = object_readings(readings.where(wanted), attributes)
 
     def pick(obj: str, attr: str) -> Column:
         return F.max(F.when(on == obj, F.col(column_name(attr))))
@@ -158,7 +167,7 @@ def telemetry_snapshot(ok_targets: DataFrame, readings: DataFrame) -> DataFrame:
                    pick(THREADING, "ThreadCount").alias("thread_count"),
                    pick(THREADING, "PeakThreadCount").alias("peak_thread_count"),
                    first_pool.alias("pool"),
-                   F.coalesce(first_active, last_manager).alias("manager")))
+                   F.coalesce(first_active, last_manager).alias("manager"), *pools))
     numbers = ["heap_used", "heap_max", "nonheap_used", "nonheap_max", "thread_count",
                "peak_thread_count"]
     return folded.select(
@@ -166,7 +175,7 @@ def telemetry_snapshot(ok_targets: DataFrame, readings: DataFrame) -> DataFrame:
         whole_number(F.col("pool.a")).alias("max_threads"),
         whole_number(F.col("pool.b")).alias("current_thread_count"),
         whole_number(F.col("manager.a")).alias("active_sessions"),
-        whole_number(F.col("manager.b")).alias("max_active_sessions"))
+        whole_number(F.col("manager.b")).alias("max_active_sessions"), *(["pools"] if with_pools else []))
 
 
 def _properties(object_name: Column) -> Column:
@@ -174,19 +183,33 @@ def _properties(object_name: Column) -> Column:
     return F.split(F.regexp_replace(object_name, r"^[^:]*:", ""), ",", -1)
 
 
+def is_local_jdbc_pool(object_name: Column) -> Column:
+    """Whether this is a Tomcat JDBC pool of engine Catalina on host localhost."""
+    props = _properties(object_name)
+    return (object_name.startswith(TOMCAT_POOL_PREFIX) & F.array_contains(props, "engine=Catalina")
+            & F.array_contains(props, "host=localhost"))
+
+
+def jdbc_pool_columns() -> list[Column]:
+    """The typed columns of Tomcat JDBC pools, from their object name and readings."""
+    name = F.replace(F.regexp_extract(F.col("object_name"), r"[:,]name=([^,]*)", 1), F.lit('"'), F.lit(""))
+    name = F.when(F.col("object_name").rlike(r"[:,]name="), name)
+    return [name.alias("name"), *[whole_number(F.col(a)).alias(c) for c, a in TOMCAT_POOL_ATTRIBUTES.items()],
+            *[F.col(a).alias(c) for c, a in TOMCAT_POOL_TEXTS.items()]]
+
+
+def c3p0_pool_columns() -> list[Column]:
+    """The typed columns of c3p0 pools, from their readings."""
+    return [*[whole_number(F.col(a)).alias(c) for c, a in C3P0_ATTRIBUTES.items()],
+            *[F.col(a).alias(c) for c, a in C3P0_TEXTS.items()]]
+
+
 def jdbc_pool_metrics(ok_targets: DataFrame, readings: DataFrame) -> DataFrame:
     """Tomcat JDBC pools of engine Catalina on host localhost, one row per pool."""
-    props = _properties(F.col("object_name"))
-    pools = (readings.where(F.col("object_name").startswith(TOMCAT_POOL_PREFIX))
-             .where(F.array_contains(props, "engine=Catalina") & F.array_contains(props, "host=localhost")))
+    pools = readings.where(is_local_jdbc_pool(F.col("object_name")))
     attrs = list(TOMCAT_POOL_ATTRIBUTES.values()) + list(TOMCAT_POOL_TEXTS.values())
     pivoted = object_readings(pools, attrs).join(ok_targets.select("probe_id"), "probe_id", "left_semi")
-    name = F.replace(F.regexp_extract(F.col("object_name"), r"[:,]name=([^,]*)", 1), F.lit('"'), F.lit(""))
-    name = F.when(F.col("object_name").rlike(r"[:,]name="), name)
-    return pivoted.select(
-        "probe_id", "object_name", name.alias("name"),
-        *[whole_number(F.col(a)).alias(c) for c, a in TOMCAT_POOL_ATTRIBUTES.items()],
-        *[F.col(a).alias(c) for c, a in TOMCAT_POOL_TEXTS.items()])
+    return pivoted.select("probe_id", "object_name", *jdbc_pool_columns())
 
 
 def c3p0_pool_metrics(ok_targets: DataFrame, readings: DataFrame,
@@ -204,6 +227,4 @@ def c3p0_pool_metrics(ok_targets: DataFrame, readings: DataFrame,
     else:
         pivoted = pivoted.join(ok_targets.select("probe_id"), "probe_id", "left_semi")
     return pivoted.select(
-        "probe_id", "object_name",
-        *[whole_number(F.col(a)).alias(c) for c, a in C3P0_ATTRIBUTES.items()],
-        *[F.col(a).alias(c) for c, a in C3P0_TEXTS.items()], *(carry or []))
+        "probe_id", "object_name", *c3p0_pool_columns(), *(carry or []))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmetrics.functions.logtime import event_time
+from logmetrics.session import checkpoint_root
 
 
 def status_counts(clean: DataFrame) -> DataFrame:
@@ -158,9 +159,10 @@ def heavy_hitter_clients(clean: DataFrame, share: float = 0.01) -> DataFrame:
 
     Per-address counts are combined map-side and the total is the sum of the
     counts, so the report is exact (which the estimate bounds allow). The
-    counts are persisted because both the total and the report read them.
+    counts are written once, as both the total and the report read them.
     """
-    counts = clean.groupBy("ip").agg(F.count(F.lit(1)).alias("n_est")).persist()
+    checkpoint_root(clean.sparkSession)
+    counts = clean.groupBy("ip").agg(F.count(F.lit(1)).alias("n_est")).checkpoint()
     total = counts.agg(F.sum("n_est")).first()[0] or 0
     return counts.where(F.col("n_est") >= F.lit(share * total)).select("ip", "n_est")
 
@@ -193,7 +195,10 @@ def client_behaviour_clusters(clean: DataFrame, k: int = 4, seed: int = 7) -> Da
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = client_features(clean).where(F.col("hours_active") > 0)
+    checkpoint_root(clean.sparkSession)
+    features = client_features(clean).where(F.col("hours_active") > 0).checkpoint()
+    if features.isEmpty():
+        return features.select("ip", F.lit(0).alias("cluster"), "requests", *BEHAVIOUR_FEATURES)
     scaled_inputs = features.select(
         "*",
         F.log1p("requests_per_hour").alias("f_rate"),
@@ -203,7 +208,7 @@ def client_behaviour_clusters(clean: DataFrame, k: int = 4, seed: int = 7) -> Da
     assembled = VectorAssembler(inputCols=["f_rate", "f_errors", "f_bytes", "f_hours"],
                                 outputCol="raw").transform(scaled_inputs)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    scaled = scaler.fit(assembled).transform(assembled).persist()
+    scaled = scaler.fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     return (model.transform(scaled)
             .select("ip", F.col("cluster").cast("int").alias("cluster"), "requests",

@@ -44,9 +44,10 @@ def _regex(spark, folder, keep=None) -> DataFrame:
 
     Dropping copies first keeps the parse in one projection: a filter on the
     reason cannot be pushed below the de-duplicating aggregate, where it would
-    repeat the pattern match.
+    repeat the pattern match. Only rejected lines keep their text.
     """
-    return distinct_lines(al.regex_fields(_lines(spark, folder, keep)))
+    parsed = al.regex_fields(_lines(spark, folder, keep))
+    return distinct_lines(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
 
 
 def _regex_clean(spark, folder, keep=None) -> DataFrame:

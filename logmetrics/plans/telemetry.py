@@ -108,9 +108,13 @@ def _c3p0_keyed(spark, folder) -> DataFrame:
     return tm.c3p0_pool_metrics(ok, _readings(spark, folder), ["ip", "instance", "collected_at", "key"])
 
 
+def _versions(spark, folder, as_of: bool) -> DataFrame:
+    """The catalog's history if pools are named as of a time, else its last state."""
+    return (cat.catalog_versions if as_of else cat.latest_versions)(_entries(spark, folder))
+
+
 def _named_c3p0(spark, folder, as_of: bool = False) -> DataFrame:
-    versions = cat.catalog_versions(_entries(spark, folder))
-    return cat.name_pools(_c3p0_keyed(spark, folder), versions, "collected_at" if as_of else None)
+    return cat.name_pools(_c3p0_keyed(spark, folder), _versions(spark, folder, as_of), "collected_at" if as_of else None)
 
 
 def pool_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,21 +159,20 @@ def jvm_points(spark: SparkSession, folder: str) -> DataFrame:
     return pt.jvm_points(_snapshots(spark, folder))
 
 
-def _pool_points(spark, folder, as_of: bool = False) -> DataFrame:
-    snapshots = _snapshots(spark, folder)
-    named = _named_c3p0(spark, folder, as_of).drop("ip", "instance", "collected_at", "key")
-    tomcat = jdbc_pool_metrics(spark, folder)
-    return pt.pool_points(snapshots, named, tomcat)
+def _points(spark, folder, as_of: bool = False) -> DataFrame:
+    """All points of every successful probe, from one pass over each table."""
+    snapshots = tm.telemetry_snapshot(_ok(spark, folder), _readings(spark, folder), with_pools=True)
+    keyed = snapshots.withColumn("key", F.concat_ws("_", "ip", "instance"))
+    return pt.probe_points(cat.with_versions(keyed, _versions(spark, folder, as_of)), "collected_at" if as_of else None)
 
 
 def pool_points(spark: SparkSession, folder: str) -> DataFrame:
-    return _pool_points(spark, folder)
+    return _points(spark, folder).where("object_name IS NOT NULL")
 
 
 def telemetry_points(spark: SparkSession, folder: str, as_of: bool = False) -> DataFrame:
     """JVM and pool points together, one row per point with its probe."""
-    return (jvm_points(spark, folder)
-            .unionByName(_pool_points(spark, folder, as_of).select("probe_id", "point")))
+    return _points(spark, folder, as_of).select("probe_id", "point")
 
 
 def point_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -263,14 +263,10 @@ def telemetry_stream(probes: DataFrame,
         targets = tm.valid_targets(parsed)
         ok = targets.where(F.col("scan_result") == 0)
         readings = batch.select("probe_id", F.inline("readings"))
-        snapshots = tm.telemetry_snapshot(ok, readings).persist()
-        keyed = ok.withColumn("key", F.concat_ws("_", "ip", "instance"))
-        c3p0 = tm.c3p0_pool_metrics(keyed, readings, ["ip", "instance", "collected_at", "key"])
-        named = cat.name_pools(c3p0, catalog.refresh(), "collected_at") \
-            .drop("ip", "instance", "collected_at", "key")
-        points = (pt.jvm_points(snapshots)
-                  .unionByName(pt.pool_points(snapshots, named, tm.jdbc_pool_metrics(ok, readings))
-                               .select("probe_id", "point"))).persist()
+        snapshots = tm.telemetry_snapshot(ok, readings, with_pools=True).persist()
+        keyed = snapshots.withColumn("key", F.concat_ws("_", "ip", "instance"))
+        points = (pt.probe_points(cat.with_versions(keyed, catalog.refresh()), "collected_at")
+                  .select("probe_id", "point").persist())
         write_batch(points, points_table, batch_id)
         store(points.select("point"), batch_id)
         alerts = alert_ops.all_alerts(alert_ops.probe_failure_alerts(targets),
