@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmetrics.operators.runs import value_runs
 from logmetrics.operators.telemetry import SNAPSHOT_COLUMNS
 
 
@@ -22,27 +23,34 @@ def instance_availability(targets: DataFrame) -> DataFrame:
 def instance_outages(targets: DataFrame) -> DataFrame:
     """Outages per instance: runs of failed or timed-out probes, up to the next good one.
 
-    Probes are first joined into runs of one state within a UTC day, then these runs
-    over the days, so an instance that is probed very often is no single task's work.
     ``ended_at`` is null while the instance is still down.
     """
-    place, day = F.struct("collected_at", "probe_id"), F.to_date("collected_at")
-
-    def runs(rows: DataFrame, keys: list[Column | str]) -> DataFrame:
-        """Join neighbouring rows of the same state (first, down, probes)."""
-        in_order = Window.partitionBy(*keys).orderBy("first")
-        new = F.coalesce(F.lag("down").over(in_order) != F.col("down"), F.lit(True))
-        return (rows.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(in_order))
-                .groupBy(*keys, "run", "down").agg(F.min("first").alias("first"), F.sum("probes").alias("probes")))
-
-    probes = targets.select("ip", "instance", day.alias("day"), place.alias("first"),
-                            (F.col("scan_result") != 0).alias("down"), F.lit(1).alias("probes"))
-    joined = runs(runs(probes, ["ip", "instance", "day"]), ["ip", "instance"])
-    following = F.lead("first").over(Window.partitionBy("ip", "instance").orderBy("first"))
-    return (joined.withColumn("next", following).where("down")
+    return (value_runs(targets, ["ip", "instance"], F.col("scan_result") != 0).where("value")
             .select(F.col("first.probe_id").alias("first_probe_id"), "ip", "instance",
                     F.col("first.collected_at").alias("started_at"), F.col("next.collected_at").alias("ended_at"),
-                    F.col("probes").cast("bigint").alias("failed_probes")))
+                    F.col("n").alias("failed_probes")))
+
+
+SETTINGS = ["team", "appname", "tomcat_version", "heap_max", "max_threads"]
+
+
+def setting_values(snapshots: DataFrame) -> DataFrame:
+    """probe_id, ip, instance, collected_at and a snapshot's settings as text."""
+    return snapshots.select("probe_id", "ip", "instance", "collected_at", *[F.col(c).cast("string").alias(c) for c in SETTINGS])
+
+
+def setting_periods(settings: DataFrame) -> DataFrame:
+    """Per instance and setting, the periods in which it kept a value, oldest first.
+
+    ``settings`` are rows of ``setting_values``. A missing reading is no change.
+    """
+    pairs = ", ".join(f"'{c}', {c}" for c in SETTINGS)
+    single = settings.select("probe_id", "ip", "instance", "collected_at", F.expr(
+        f"stack({len(SETTINGS)}, {pairs})").alias("setting", "text")).where("text IS NOT NULL")
+    keys = ["ip", "instance", "setting"]
+    period = F.struct(F.col("first.collected_at").alias("valid_from"), F.col("first.probe_id").alias("first_probe_id"),
+                      "value", F.col("next.collected_at").alias("valid_to"))
+    return value_runs(single, keys, F.col("text")).groupBy(*keys).agg(F.sort_array(F.collect_list(period)).alias("periods"))
 
 
 def service_health_daily(targets: DataFrame, snapshots: DataFrame, alerts: DataFrame,

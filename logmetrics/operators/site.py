@@ -5,7 +5,7 @@ All take positionally clean lines with the fields of ``request_fields``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmetrics.functions.numbers import whole_number
@@ -55,6 +55,27 @@ def broken_links(clean: DataFrame) -> DataFrame:
                  F.max("ts").alias("last_seen")))
 
 
+def client_failure_bursts(clean: DataFrame, minutes: int = 10, statuses: tuple[int, ...] = (401, 403, 404)) -> DataFrame:
+    """The most refused or missing requests of each client within any ``minutes``.
+
+    Needs ``ts``. Failures are first counted per second. A span may start at any of a
+    client's failures; spans are looked for in stretches of a day that overlap by one span,
+    so a client that fails all the time is not one task's work.
+    """
+    span, day = minutes * 60, 86_400
+    failed = clean.where(F.col("status").isin(*statuses))
+    totals = failed.groupBy("ip").agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("path").alias("paths"))
+    seconds = failed.groupBy("ip", F.unix_seconds("ts").alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    own = F.floor(F.col("second") / day)
+    before = F.floor((F.col("second") - span + 1) / day)
+    dealt = seconds.withColumn("stretch", F.explode(F.array_distinct(F.array(own, before))))
+    following = Window.partitionBy("ip", "stretch").orderBy("second").rangeBetween(0, span - 1)
+    peaks = (dealt.withColumn("peak", F.sum("n").over(following)).where(own == F.col("stretch"))
+             .groupBy("ip").agg(F.max(F.struct("peak", (-F.col("second")).alias("earliest"))).alias("best")))
+    return totals.join(peaks, "ip").select("ip", "failures", "paths", F.col("best.peak").alias("peak_failures"),
+                                           F.timestamp_seconds(-F.col("best.earliest")).alias("peak_start"))
+
+
 def _median(values: Column | str) -> Column:
     return F.percentile(values, F.lit(0.5))
 

@@ -11,7 +11,7 @@ from logmetrics.plans.access import ACCESS_LINES_SQL
 from logmetrics.session import use_utc
 from logmetrics.sources.tables import access_messages
 
-REQUEST_COLUMNS = ["ip", "status", "referer", "time_local", "utc_offset", *site.REQUEST_COLUMNS]
+REQUEST_COLUMNS = ["ip", "status", "referer", "time_local", "time", "utc_offset", *site.REQUEST_COLUMNS]
 
 
 def clean_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +33,11 @@ def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     return site.broken_links(clean_requests(spark, folder))
 
 
+def client_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The most refused or missing requests of each client within any ten minutes."""
+    return site.client_failure_bursts(clean_requests(spark, folder))
+
+
 def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Hours in which a web host's requests or errors leave their usual daily pattern."""
     return site.traffic_anomalies(clean_requests(spark, folder))
@@ -57,3 +62,11 @@ BROKEN_LINKS_SQL = REQUESTS_SQL + """
 SELECT path, split_part(split_part(referer, '?', 1), '#', 1) AS linked_from, count(*) AS requests,
        count(DISTINCT ip) AS clients, max(ts) AS last_seen
 FROM req WHERE status = 404 AND starts_with(referer, 'http') GROUP BY 1, 2"""
+
+CLIENT_FAILURE_BURSTS_SQL = REQUESTS_SQL + """
+, f AS (SELECT ip, path, ts, count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW AND
+                                            INTERVAL 599999999 MICROSECONDS FOLLOWING) AS n
+        FROM req WHERE status IN (401, 403, 404))
+SELECT ip, count(*) AS failures, count(DISTINCT path) AS paths, max(n) AS peak_failures,
+       arg_min(ts, (-n, ts)) AS peak_start
+FROM f GROUP BY ip"""

@@ -218,6 +218,28 @@ def merge_instance_states(spark: SparkSession, snapshots: DataFrame, table: str)
                   newer=F.struct("collected_at", "probe_id"))
 
 
+def merge_instance_history(spark: SparkSession, snapshots: DataFrame, folder: str) -> DataFrame:
+    """Take new snapshots into the history of settings under ``folder`` and return it.
+
+    A late probe can split a period or move its start. So the settings of all probes are
+    kept beside the history, and the periods of the instances at hand are worked out anew
+    from them. One row holds all periods of a setting, so periods that no longer hold go.
+    """
+    part = F.pmod(F.xxhash64("ip", "instance"), F.lit(INSTANCE_PARTS))
+    new = fleet.setting_values(snapshots).persist()
+    settings = upsert(spark, new, os.path.join(folder, "settings"), ["probe_id", "ip", "instance"], part)
+    touched = settings.join(new.select("ip", "instance").distinct(), ["ip", "instance"], "left_semi")
+    history = upsert(spark, fleet.setting_periods(touched), os.path.join(folder, "history"), ["ip", "instance", "setting"], part)
+    new.unpersist()
+    return history.select("ip", "instance", "setting", F.inline("periods")).select(
+        "first_probe_id", "ip", "instance", "setting", "value", "valid_from", "valid_to")
+
+
+def instance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each instance's version, owner and limits changed."""
+    return merge_instance_history(spark, _snapshots(spark, folder), job_folder(spark, "instance_history"))
+
+
 def latest_instance_state(spark: SparkSession, folder: str) -> DataFrame:
     table = os.path.join(job_folder(spark, "telemetry"), "instances")
     return merge_instance_states(spark, _snapshots(spark, folder), table)
@@ -478,3 +500,14 @@ SELECT split_part(p.url, '?', 1) AS database, list_sort(list(DISTINCT appname))
        count(DISTINCT (ip, instance)) AS instances, count(*) AS pools, CAST(sum(used) AS BIGINT) AS connections_in_use,
        CAST(sum(most) FILTER (WHERE most >= 1) AS BIGINT) AS connection_limit
 FROM p JOIN latest USING (probe_id) GROUP BY 1"""
+
+INSTANCE_HISTORY_SQL = "WITH " + TELEMETRY_SQL + """
+, long AS (UNPIVOT (SELECT probe_id, ip, instance, collected_at, team AS "1", appname AS "2", tomcat_version AS "3",
+                           CAST(heap_max AS VARCHAR) AS "4", CAST(max_threads AS VARCHAR) AS "5" FROM snap)
+           ON "1", "2", "3", "4", "5" INTO NAME s VALUE value),
+firsts AS (SELECT * FROM long WINDOW w AS (PARTITION BY ip, instance, s ORDER BY collected_at, probe_id)
+           QUALIFY lag(value) OVER w IS DISTINCT FROM value)
+SELECT probe_id AS first_probe_id, ip, instance,
+       ['team', 'appname', 'tomcat_version', 'heap_max', 'max_threads'][CAST(s AS INTEGER)] AS setting, value,
+       collected_at AS valid_from, lead(collected_at) OVER (PARTITION BY ip, instance, s ORDER BY collected_at, probe_id) AS valid_to
+FROM firsts"""

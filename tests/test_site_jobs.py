@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, folder
 from logmetrics.operators.site import traffic_anomalies
-from logmetrics.plans import access, site, streams, telemetry
+from logmetrics.plans import access, ingest, site, streams, telemetry
 
 CASES = [
     (site.endpoint_performance, site.ENDPOINT_PERFORMANCE_SQL),
     (site.broken_links, site.BROKEN_LINKS_SQL),
+    (site.client_failure_bursts, site.CLIENT_FAILURE_BURSTS_SQL),
+    (telemetry.instance_history, telemetry.INSTANCE_HISTORY_SQL),
     (telemetry.instance_outages, telemetry.INSTANCE_OUTAGES_SQL),
     (telemetry.database_connection_load, telemetry.DATABASE_CONNECTION_LOAD_SQL),
     (streams.ingest_audit, streams.INGEST_AUDIT_SQL),
@@ -28,6 +30,49 @@ def test_job_matches_sql(spark, job, sql, scale):
     assert_same(job(spark, path), duck(path), sql)
 
 
+def test_history_is_the_same_in_any_order_of_runs(spark, tmp_path):
+    snapshots = telemetry.telemetry_snapshot(spark, folder())
+    parts = [snapshots.where(F.pmod(F.xxhash64("probe_id"), F.lit(3)) == i) for i in (2, 0, 1, 0)]
+    for part in parts:
+        merged = telemetry.merge_instance_history(spark, part, str(tmp_path / "history"))
+    assert_same(merged, duck(folder()), telemetry.INSTANCE_HISTORY_SQL)
+
+
+def test_old_addresses_are_shortened_everywhere(spark, tmp_path):
+    from logmetrics.plans.ingest import shorten_old_addresses, write_daily_log
+    now, week = datetime(2025, 3, 17, 12, tzinfo=timezone.utc), timedelta(days=7)
+    old = {"10.1.2.3": "10.1.2.0", "2001:DB8:3f::40": "2001:db8:3f::", "::1": "::", "10.1.2.300": None, "host": None, "fe80::1%eth0": None}
+    rows = [(i, ip, now - week - timedelta(seconds=1)) for i, ip in enumerate(old)]
+    rows += [(10, "10.9.9.9", now - week), (11, "10.9.9.9", now), (12, "10.9.9.9", now - 3 * week)]
+    table = str(tmp_path / "log")
+    write_daily_log(spark.createDataFrame(rows, "line_no INT, ip STRING, ts TIMESTAMP"), table)
+    untouched = sorted(p.name for p in (tmp_path / "log" / "day=2025-03-17").iterdir())
+    for _ in range(2):
+        shorten_old_addresses(spark, table, now)
+        found = dict(spark.read.parquet(table).select("line_no", "ip").collect())
+        assert found == dict(enumerate(old.values())) | {10: "10.9.9.9", 11: "10.9.9.9", 12: "10.9.9.0"}
+    assert untouched == sorted(p.name for p in (tmp_path / "log" / "day=2025-03-17").iterdir())
+    files = (tmp_path / "log").rglob("*.parquet")
+    assert not any(b"10.1.2.3" in p.read_bytes() for p in files)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_retention_keeps_every_line(spark, scale):
+    rest = ["topic", "kafka_partition", "kafka_offset", "line_no", "time_local", "time", "status", "referer"]
+    kept = ingest.log_retention(spark, folder(scale))
+    assert_same(kept.select(*rest), duck(folder(scale)), f"SELECT {', '.join(rest)} FROM ({access.CLEAN_POSITIONAL_SQL})")
+    assert kept.where("ip LIKE '%.0'").count() > 0
+
+
+def test_burst_over_midnight(spark):
+    from logmetrics.operators.site import client_failure_bursts
+    midnight = datetime(2025, 3, 4)
+    seconds = [-3000, -400, -1, 0, 0, 199, 200, 5000]
+    rows = [("a", f"/{i}", 404, midnight + timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    found = client_failure_bursts(spark.createDataFrame(rows, "ip STRING, path STRING, status INT, ts TIMESTAMP"))
+    assert [tuple(r) for r in found.collect()] == [("a", 8, 8, 5, midnight - timedelta(seconds=400))]
+
+
 def test_reports_agree(spark):
     path = folder()
     requests = site.endpoint_performance(spark, path).agg(F.sum("requests")).first()[0]
