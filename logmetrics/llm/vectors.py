@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from logmetrics.llm.common import hashed_sample
 from logmetrics.sources.tables import read_table
 
+# Rows of one side of a block. The table is sent once for every block of queries, so
+# these are as large as a task holds with ease: some 10 MB.
 VECTOR_BLOCK = 16_384
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 16_384
 # Segments' lengths, coarse to fine, of the bounds in the exact search.
 SEGMENTS = (16, 4)
 # The multi-index: centroids for each half of a vector, rows they are fitted on,
@@ -250,11 +252,15 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10,
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"),
                                      (np.concatenate(x) for x in zip(*found)))))
 
+    # Queries come in blocks too: nearly all of them visit some cell of each first centroid.
+    blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
     part = F.element_at(F.array(*[F.lit(int(n)) for n in parts]), F.col("a") + 1)
-    entries = indexed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part).cast("int"))
+    entries = (indexed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part).cast("int"))
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     asked = queries.mapInPandas(
-        visits, "query_id long, vector array<double>, a int, part int, cells array<int>")
-    found = (asked.groupBy("a", "part").cogroup(entries.groupBy("a", "part"))
+        visits, "query_id long, vector array<double>, a int, part int, cells array<int>").withColumn(
+        "block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    found = (asked.groupBy("a", "part", "block").cogroup(entries.groupBy("a", "part", "block"))
              .applyInPandas(rerank, "query_id long, vec_id long, score double"))
     return best_matches(found, k, "score")
 

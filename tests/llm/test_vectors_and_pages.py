@@ -21,6 +21,7 @@ def table(spark):
 def test_exact_products_with_ties(table, monkeypatch):
     from pyspark.sql import functions as F
     monkeypatch.setattr(vectors, "VECTOR_BLOCK", 400)
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 6)
     x, usable = table
     rows = usable.withColumn("vector", F.transform("vector", lambda v: F.floor(v * 64).cast("double")))
     whole = np.floor(64 * x.astype(float))
@@ -33,7 +34,9 @@ def test_exact_products_with_ties(table, monkeypatch):
     assert set(map(tuple, found)) == want
 
 
-def test_index_recall(table):
+@pytest.mark.parametrize("block", [7, vectors.QUERY_BLOCK])
+def test_index_recall(table, monkeypatch, block):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", block)
     x, usable = table
     found = vectors.nearest_vectors(usable.where("vec_id % 50 = 0"), usable).collect()
     hits = 0
