@@ -30,6 +30,8 @@ from logmetrics.llm.common import (coded, id_and_text, remainder, settled, split
                                    text_slices)
 from logmetrics.sources.tables import read_table
 
+# Text counted at once; the fewer runs, the fewer counts are shuffled.
+RUN_BYTES = 8 << 20
 CLASSES = 48
 # A word needs so many uses to get a class.
 LEAST_USES = 3
@@ -45,10 +47,25 @@ END = "\n"
 SMOOTHING = 20.0
 
 
+def text_runs(batches: Iterator[pa.RecordBatch], most: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, joined or cut to about ``most`` bytes of text."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for part in text_slices(batches, most=most):
+        more = pc.sum(pc.binary_length(part.column("text"))).as_py()
+        if held and size + more > most:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(part)
+        size += more
+    if held:
+        yield pa.concat_batches(held)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """word and n over all texts, the end of each text included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_runs(batches):
             _, words = split_words(batch.column("text"))
             found = pc.value_counts(words)
             yield pa.RecordBatch.from_arrays(
@@ -69,7 +86,7 @@ def encoded(docs: DataFrame, known: pa.Array) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = shared.value
-        for batch in text_slices(batches):
+        for batch in text_runs(batches):
             offsets, words = split_words(batch.column("text"))
             codes, different = coded(words)
             places = pc.fill_null(pc.index_in(different, value_set=sent), -1).to_numpy().astype(np.int64)
