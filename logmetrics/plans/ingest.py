@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logmetrics.operators import access_log as al
 from logmetrics.operators.messages import LINE_KEY, distinct_lines, message_lines
@@ -55,12 +56,17 @@ def ingest_log_folder(spark: SparkSession, folder: str, table: str) -> tuple[Dat
     return spark.read.parquet(table), rejected
 
 
-def write_daily_log(clean: DataFrame, table: str) -> None:
-    """Write positionally clean lines with ``ts`` to a table with a folder for each day."""
-    clean.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(table)
+def write_daily_log(clean: DataFrame, table: str) -> StructType:
+    """Write positionally clean lines with ``ts`` to a table with a folder for each day.
+
+    Returns the table's columns, as a table without lines has no file to tell them.
+    """
+    rows = clean.withColumn("day", F.to_date("ts"))
+    rows.write.mode("overwrite").partitionBy("day").parquet(table)
+    return rows.schema
 
 
-def shorten_old_addresses(spark: SparkSession, table: str, now: datetime, days: int = 7) -> None:
+def shorten_old_addresses(spark: SparkSession, table: str, schema: StructType, now: datetime, days: int = 7) -> None:
     """Shorten the client addresses of lines in ``table`` that are over ``days`` old.
 
     Only days that hold such lines are read. Their rows are written to the checkpoint
@@ -68,8 +74,7 @@ def shorten_old_addresses(spark: SparkSession, table: str, now: datetime, days:
     of the table keeps a full address. Running it again changes nothing.
     """
     limit = F.lit(now) - F.make_dt_interval(F.lit(days))
-    rows = spark.read.parquet(table)
-    old = rows.where((F.col("day") <= F.to_date(limit)) | F.col("day").isNull())
+    old = spark.read.schema(schema).parquet(table).where((F.col("day") <= F.to_date(limit)) | F.col("day").isNull())
     checkpoint_root(spark)
     short = old.withColumn("ip", F.when(F.col("ts") < limit, shortened_address(F.col("ip"))).otherwise(F.col("ip"))).checkpoint()
     (short.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
@@ -78,6 +83,6 @@ def shorten_old_addresses(spark: SparkSession, table: str, now: datetime, days:
 def log_retention(spark: SparkSession, folder: str, now: datetime = datetime(2025, 3, 17, tzinfo=timezone.utc)) -> DataFrame:
     """Write the clean lines of ``folder`` to a table and shorten the addresses a week old at ``now``."""
     table = os.path.join(job_folder(spark, "log_retention"), "clean_log")
-    write_daily_log(clean_requests(spark, folder).select(*LINE_KEY, *al.POSITIONAL_COLUMNS, "ts"), table)
-    shorten_old_addresses(spark, table, now)
-    return spark.read.parquet(table).select(*LINE_KEY, *al.POSITIONAL_COLUMNS)
+    schema = write_daily_log(clean_requests(spark, folder).select(*LINE_KEY, *al.POSITIONAL_COLUMNS, "ts"), table)
+    shorten_old_addresses(spark, table, schema, now)
+    return spark.read.schema(schema).parquet(table).select(*LINE_KEY, *al.POSITIONAL_COLUMNS)

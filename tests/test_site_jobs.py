@@ -45,10 +45,10 @@ def test_old_addresses_are_shortened_everywhere(spark, tmp_path):
     rows = [(i, ip, now - week - timedelta(seconds=1)) for i, ip in enumerate(old)]
     rows += [(10, "10.9.9.9", now - week), (11, "10.9.9.9", now), (12, "10.9.9.9", now - 3 * week)]
     table = str(tmp_path / "log")
-    write_daily_log(spark.createDataFrame(rows, "line_no INT, ip STRING, ts TIMESTAMP"), table)
+    schema = write_daily_log(spark.createDataFrame(rows, "line_no INT, ip STRING, ts TIMESTAMP"), table)
     untouched = sorted(p.name for p in (tmp_path / "log" / "day=2025-03-17").iterdir())
     for _ in range(2):
-        shorten_old_addresses(spark, table, now)
+        shorten_old_addresses(spark, table, schema, now)
         found = dict(spark.read.parquet(table).select("line_no", "ip").collect())
         assert found == dict(enumerate(old.values())) | {10: "10.9.9.9", 11: "10.9.9.9", 12: "10.9.9.0"}
     assert untouched == sorted(p.name for p in (tmp_path / "log" / "day=2025-03-17").iterdir())
