@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logmetrics.operators import access_log as al
 from logmetrics.operators import alerts, catalog, fleet, telemetry
+from logmetrics.operators import messages as message_ops
 from logmetrics.plans import access
 from logmetrics.plans import telemetry as telemetry_jobs
 from logmetrics.plans.streams import AVAILABLE_NOW, read_clean_table, run_access_clean, run_to_end
@@ -238,3 +239,10 @@ def test_merge_leaves_other_parts_alone(spark, tmp_path):
     merged = upsert(spark, spark.createDataFrame([(1, "c")], "id BIGINT, v STRING"), table, ["id"], part)
     assert sorted(map(tuple, merged.collect())) == [(1, "c"), (101, "b")]
     assert [p.name for p in (tmp_path / "t" / "version=00000002").glob("part=*")] == ["part=0"]
+
+
+def test_more_messages_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(message_ops, "MESSAGES_PER_TASK", 10)
+    rows = spark.createDataFrame([message(i % 90, NOON) for i in range(100)], MESSAGE_SCHEMA)
+    found = message_ops.dedup_messages(rows)
+    assert found.count() == 90 and found.rdd.getNumPartitions() == 10
