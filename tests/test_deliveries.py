@@ -92,6 +92,15 @@ def test_batch_reads_only_the_ranges_of_its_deliveries(spark, tmp_path):
         rows.unpersist()
 
 
+def test_deliveries_are_dealt_by_the_size_of_the_batch(spark, tmp_path):
+    fresh = first_deliveries(spark.range(1000).toDF("n"), str(tmp_path / "big"), 0, {"n": "BIGINT"}, "n", rows_per_task=50)
+    assert fresh.count() == 1000 and fresh.rdd.getNumPartitions() == 20
+    fresh.unpersist()
+    first_deliveries(spark.range(1000).toDF("n"), str(tmp_path / "small"), 0, {"n": "BIGINT"}, "n", width=100).unpersist()
+    files_of_ranges = [len(list(found.rglob("*.parquet"))) for found in (tmp_path / "small").glob("key_range=*")]
+    assert files_of_ranges == [1] * 10
+
+
 def test_catalog_is_read_again_only_when_it_has_changed(spark, tmp_path):
     def payload(name: str) -> str:
         return json.dumps([{"key": "a", "dbinfo": [{"name": name, "user": "u", "url": "x"}]}])
