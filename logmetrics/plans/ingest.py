@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmetrics.operators import access_log as al
-from logmetrics.operators.messages import LINE_KEY, distinct_lines, message_lines
+from logmetrics.operators.messages import LINE_KEY, message_lines
 from logmetrics.operators.privacy import shortened_address
 from logmetrics.plans.site import clean_requests
 from logmetrics.session import checkpoint_root, job_folder
@@ -29,9 +29,9 @@ def merge_clean_log(spark: SparkSession, messages: DataFrame, table: str,
     Rejected lines are upserted into ``quarantine`` with their reason. Rerunning
     a run, or receiving a message again, leaves both tables unchanged.
     """
-    parsed = al.regex_fields(message_lines(messages)).persist()
-    clean = distinct_lines(parsed.where(F.col("reason").isNull()).select(*LINE_KEY, *al.REGEX_COLUMNS))
-    rejects = distinct_lines(parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"))
+    parsed = al.kept_or_rejected(message_lines(messages)).persist()
+    clean = parsed.where(F.col("reason").isNull()).select(*LINE_KEY, *al.REGEX_COLUMNS)
+    rejects = parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
     offsets = F.floor(F.col("kafka_offset") / OFFSETS_PER_PART)
     merged = upsert(spark, clean, table, LINE_KEY, offsets)
     upsert(spark, rejects, quarantine, LINE_KEY, offsets)

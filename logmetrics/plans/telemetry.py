@@ -213,9 +213,11 @@ def merge_instance_states(spark: SparkSession, snapshots: DataFrame, table: str)
 
     An older snapshot never replaces a newer one, so runs may come in any order.
     """
-    return upsert(spark, fleet.latest_instance_state(snapshots), table, ["ip", "instance"],
-                  F.pmod(F.xxhash64("ip", "instance"), F.lit(INSTANCE_PARTS)),
-                  newer=F.struct("collected_at", "probe_id"))
+    latest = fleet.latest_instance_state(snapshots).persist()
+    merged = upsert(spark, latest, table, ["ip", "instance"], F.pmod(F.xxhash64("ip", "instance"), F.lit(INSTANCE_PARTS)),
+                    newer=F.struct("collected_at", "probe_id"))
+    latest.unpersist()
+    return merged
 
 
 def merge_instance_history(spark: SparkSession, snapshots: DataFrame, folder: str) -> DataFrame:
@@ -229,7 +231,9 @@ def merge_instance_history(spark: SparkSession, snapshots: DataFrame, folder: st
     new = fleet.setting_values(snapshots).persist()
     settings = upsert(spark, new, os.path.join(folder, "settings"), ["probe_id", "ip", "instance"], part)
     touched = settings.join(new.select("ip", "instance").distinct(), ["ip", "instance"], "left_semi")
-    history = upsert(spark, fleet.setting_periods(touched), os.path.join(folder, "history"), ["ip", "instance", "setting"], part)
+    periods = fleet.setting_periods(touched).persist()
+    history = upsert(spark, periods, os.path.join(folder, "history"), ["ip", "instance", "setting"], part)
+    periods.unpersist()
     new.unpersist()
     return history.select("ip", "instance", "setting", F.inline("periods")).select(
         "first_probe_id", "ip", "instance", "setting", "value", "valid_from", "valid_to")

@@ -241,6 +241,19 @@ def test_instance_states_merge_in_any_order(spark, tmp_path):
     assert sorted(r["probe_id"] for r in merged.collect()) == [6, 7, 8]
 
 
+def test_only_rejected_lines_keep_their_text(spark):
+    rows = spark.createDataFrame([message(1, NOON), ("t", 0, 2, None, NOON, "junk")], MESSAGE_SCHEMA)
+    found = al.kept_or_rejected(message_ops.message_lines(rows)).orderBy("kafka_offset").collect()
+    assert [(r["ip"], r["line"], r["reason"]) for r in found] == [("10.0.0.1", None, None), (None, "junk", "malformed")]
+
+
+def test_copies_within_a_merge_count_once(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b")], "id BIGINT, v STRING")
+    for _ in range(2):
+        merged = upsert(spark, rows, str(tmp_path / "t"), ["id"], F.col("id"))
+    assert sorted(map(tuple, merged.collect()), key=str) == [(1, "a"), (None, "b")]
+
+
 def test_merge_leaves_other_parts_alone(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a"), (101, "b")], "id BIGINT, v STRING")
     table, part = str(tmp_path / "t"), F.floor(F.col("id") / 100)
