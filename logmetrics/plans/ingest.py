@@ -14,7 +14,7 @@ from logmetrics.operators import access_log as al
 from logmetrics.operators.messages import LINE_KEY, message_lines
 from logmetrics.operators.privacy import shortened_address
 from logmetrics.plans.site import clean_requests
-from logmetrics.session import checkpoint_root, job_folder
+from logmetrics.session import job_folder
 from logmetrics.sinks.tables import read_current, upsert
 from logmetrics.sources.streams import text_scan
 
@@ -69,15 +69,17 @@ def write_daily_log(clean: DataFrame, table: str) -> StructType:
 def shorten_old_addresses(spark: SparkSession, table: str, schema: StructType, now: datetime, days: int = 7) -> None:
     """Shorten the client addresses of lines in ``table`` that are over ``days`` old.
 
-    Only days that hold such lines are read. Their rows are written to the checkpoint
-    folder first, shortened, and then take the place of the day's old files, so no file
+    Only days that hold such lines are read. Their rows are written to a folder beside the
+    checkpoints first, shortened, and then take the place of the day's old files, so no file
     of the table keeps a full address. Running it again changes nothing.
     """
     limit = F.lit(now) - F.make_dt_interval(F.lit(days))
     old = spark.read.schema(schema).parquet(table).where((F.col("day") <= F.to_date(limit)) | F.col("day").isNull())
-    checkpoint_root(spark)
-    short = old.withColumn("ip", F.when(F.col("ts") < limit, shortened_address(F.col("ip"))).otherwise(F.col("ip"))).checkpoint()
-    (short.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    short = old.withColumn("ip", F.when(F.col("ts") < limit, shortened_address(F.col("ip"))).otherwise(F.col("ip")))
+    # As columns, the rows take half the room of a checkpoint.
+    staged = os.path.join(job_folder(spark, "shortened"), "rows")
+    short.write.parquet(staged)
+    (spark.read.schema(schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
 
 
 def log_retention(spark: SparkSession, folder: str, now: datetime = datetime(2025, 3, 17, tzinfo=timezone.utc)) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from logmetrics.functions.logtime import wall_clock_utc
 from logmetrics.operators import access_log as al
 from logmetrics.operators import alerts, catalog, fleet, telemetry
 from logmetrics.operators import messages as message_ops
@@ -178,6 +179,15 @@ def test_extreme_values_do_not_stop_a_query(spark):
     assert al.point_timestamps(far).first()["ts_ns"] is None
 
 
+def test_log_times_are_existing_dates(spark):
+    good = {"29/Feb/2024:23:59:59": "2024-02-29 23:59:59", "01/dEC/0001:00:00:00": "0001-12-01 00:00:00", "31/May/9999:12:00:00": "9999-05-31 12:00:00"}
+    bad = ["29/Feb/2023:00:00:00", "00/Jan/2024:00:00:00", "31/Apr/2024:00:00:00", "01/Anf/2024:00:00:00", "1/Jan/2024:00:00:00",
+           "01/Jan/2024:24:00:00", "01/Jan/2024:00:60:00", "01/Jan/2024:00:00:60", "01/Jan/02024:00:00:00", "", None]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t STRING")
+    found = {r[0]: r[1] for r in rows.select("t", F.date_format(wall_clock_utc(F.col("t")), "yyyy-MM-dd HH:mm:ss")).collect()}
+    assert found == good | dict.fromkeys(bad)
+
+
 def test_full_pools_alert(spark):
     targets = spark.createDataFrame([(1, "i", "a", "t", "x", NOON)], "probe_id BIGINT, ip STRING, "
                                     "appname STRING, team STRING, instance STRING, collected_at TIMESTAMP")
